@@ -1,37 +1,88 @@
 """Data-quality checks as DataFrames of offending values.
 
 Every check returns the offending rows or values; an empty result means the
-check passes. Each is an aggregate or anti join: the child side is first
-reduced to one row per distinct value (a partial aggregate), so a value that
-occurs in a third of the rows moves once per map task.
+check passes. Checks of one kind over many tables are evaluated together: the
+tested columns of every table are stacked into one (test, value) DataFrame,
+so the whole family costs one shuffle instead of one per table. Values are
+first reduced to one row per distinct (test, value) with a partial
+aggregate, so a value that fills a third of a table moves once per map task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def duplicated_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Non-NULL key values (all columns non-NULL) that occur more than once, with their row count."""
-    cond = None
-    for c in cols:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return df.where(cond).groupBy(*cols).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+@dataclass(frozen=True)
+class KeyCheck:
+    """A single-column key to profile: `test` labels it in the output."""
+
+    test: str
+    df: DataFrame
+    column: str
+
 
+@dataclass(frozen=True)
+class ForeignKeyCheck:
+    """Values of `child.column` that must exist in `parent.key`."""
 
-def null_rows(df: DataFrame, col: str) -> Column:
-    """Aggregate expression: rows where `col` is NULL."""
-    return F.count(F.when(F.col(col).isNull(), F.lit(1)))
+    test: str
+    child: DataFrame
+    column: str
+    parent: DataFrame
+    key: str
 
 
-def orphan_values(child: DataFrame, fk: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Non-NULL foreign-key values of `child` absent from `parent`, with the child rows holding them."""
-    values = child.where(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("fk_value")).agg(
-        F.count(F.lit(1)).alias("row_count")
+def key_profiles(checks: Sequence[KeyCheck]) -> DataFrame:
+    """Per test: distinct non-NULL values occurring more than once, the rows holding them, and NULL rows.
+
+    Columns: test, duplicated_values, duplicated_rows, null_rows (zeros included).
+    """
+    stacked = union_all(
+        [c.df.select(F.lit(c.test).alias("test"), F.col(c.column).cast("string").alias("v")) for c in checks]
+    )
+    per_value = stacked.groupBy("test", "v").agg(F.count(F.lit(1)).alias("n"))
+    dup = F.col("v").isNotNull() & (F.col("n") > 1)
+    return per_value.groupBy("test").agg(
+        F.count(F.when(dup, F.lit(1))).alias("duplicated_values"),
+        F.coalesce(F.sum(F.when(dup, F.col("n"))), F.lit(0)).cast("bigint").alias("duplicated_rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_rows"),
     )
-    keys = parent.select(F.col(parent_key).alias("fk_value")).where(F.col("fk_value").isNotNull())
-    return values.join(keys, "fk_value", "left_anti")
+
+
+def orphans(checks: Sequence[ForeignKeyCheck]) -> DataFrame:
+    """Per test: non-NULL child values absent from the parent key, with the child rows holding them.
+
+    Columns: test, fk_value (bigint), row_count. One anti join serves every test.
+    """
+    values = union_all(
+        [
+            c.child.where(F.col(c.column).isNotNull()).select(
+                F.lit(c.test).alias("test"), F.col(c.column).cast("bigint").alias("fk_value")
+            )
+            for c in checks
+        ]
+    ).groupBy("test", "fk_value").agg(F.count(F.lit(1)).alias("row_count"))
+    keys = union_all(
+        [
+            c.parent.where(F.col(c.key).isNotNull()).select(
+                F.lit(c.test).alias("test"), F.col(c.key).cast("bigint").alias("fk_value")
+            )
+            for c in checks
+        ]
+    ).distinct()
+    return values.join(keys, ["test", "fk_value"], "left_anti")
 
 
 def unaccepted(df: DataFrame, col: str, accepted: list[str]) -> DataFrame:
@@ -43,8 +94,9 @@ def unaccepted(df: DataFrame, col: str, accepted: list[str]) -> DataFrame:
     )
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def duplicated_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Non-NULL key values (all columns non-NULL) that occur more than once, with their row count."""
+    cond = None
+    for c in cols:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    return df.where(cond).groupBy(*cols).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)

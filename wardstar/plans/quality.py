@@ -8,71 +8,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions import AGE_BANDS
-from wardstar.operators.checks import duplicated_values, orphan_values, unaccepted, union_all
+from wardstar.operators.checks import (
+    ForeignKeyCheck,
+    KeyCheck,
+    duplicated_values,
+    key_profiles,
+    orphans,
+    unaccepted,
+    union_all,
+)
 from wardstar.sources.schemas import FOREIGN_KEYS, MONEY_COLUMNS, RAW_TABLES, STAGED_TABLES
 
 ACCEPTED_SEX = ["M", "F"]
 
 
-def _key_text(spec_key: tuple[str, ...]):
-    if len(spec_key) == 1:
-        return F.col(spec_key[0]).cast("string")
-    return F.concat_ws("|", *[F.col(k).cast("string") for k in spec_key])
+def _key_text(key: tuple[str, ...]):
+    if len(key) == 1:
+        return F.col(key[0]).cast("string")
+    return F.concat_ws("|", *[F.col(k).cast("string") for k in key])
 
 
 def unique_key_violations(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Raw key values occurring in more than one row, with row and distinct-version counts.
 
-    Rows are first reduced to distinct whole rows with their multiplicity,
-    then to keys; both steps aggregate partially before their shuffle.
+    Every extract's rows are stacked as (table, key text, row as JSON text);
+    rows are reduced to distinct versions with their multiplicity, then to
+    keys. Both steps aggregate partially before their shuffle.
     """
-    parts = []
+    stacked = []
     for name, spec in RAW_TABLES.items():
-        df = raw[name]
-        cols = spec.column_names
-        key = list(spec.key)
         nonnull = None
-        for k in key:
+        for k in spec.key:
             nonnull = F.col(k).isNotNull() if nonnull is None else nonnull & F.col(k).isNotNull()
-        versions = df.where(nonnull).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(
-            versions.groupBy(*key)
-            .agg(F.sum("_n").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions"))
-            .where(F.col("row_count") > 1)
-            .select(F.lit(name).alias("table_name"), _key_text(spec.key).alias("key_value"), "row_count",
-                    "distinct_versions")
+        stacked.append(
+            raw[name].where(nonnull).select(
+                F.lit(name).alias("table_name"),
+                _key_text(spec.key).alias("key_value"),
+                F.to_json(F.struct(*spec.column_names)).alias("_row"),
+            )
         )
-    return union_all(parts)
+    versions = union_all(stacked).groupBy("table_name", "key_value", "_row").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        versions.groupBy("table_name", "key_value")
+        .agg(F.sum("_n").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions"))
+        .where(F.col("row_count") > 1)
+    )
 
 
 def null_key_violations(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Rows with a NULL key column in each raw extract (one row per key column, zeros included)."""
     parts = []
     for name, spec in RAW_TABLES.items():
-        counts = raw[name].agg(
-            *[F.count(F.when(F.col(k).isNull(), F.lit(1))).alias(k) for k in spec.key]
-        )
-        for k in spec.key:
-            parts.append(
-                counts.select(F.lit(name).alias("table_name"), F.lit(k).alias("column_name"),
-                              F.col(k).cast("bigint").alias("null_rows"))
+        counts = raw[name].agg(*[F.count(F.when(F.col(k).isNull(), F.lit(1))).alias(k) for k in spec.key])
+        stack = ", ".join(f"'{k}', {k}" for k in spec.key)
+        parts.append(
+            counts.selectExpr(f"stack({len(spec.key)}, {stack}) AS (column_name, null_rows)").select(
+                F.lit(name).alias("table_name"), "column_name", F.col("null_rows").cast("bigint").alias("null_rows")
             )
+        )
     return union_all(parts)
 
 
+def _fk_checks(staged: Mapping[str, DataFrame]) -> list[ForeignKeyCheck]:
+    return [
+        ForeignKeyCheck(f"{fk.child}.{fk.column}", staged[fk.child], fk.column, staged[fk.parent], fk.parent_key)
+        for fk in FOREIGN_KEYS
+    ]
+
+
 def orphan_foreign_keys(staged: Mapping[str, DataFrame]) -> DataFrame:
     """Foreign-key values of the staged tables with no parent row (14 keys)."""
-    parts = []
-    for fk in FOREIGN_KEYS:
-        parts.append(
-            orphan_values(staged[fk.child], fk.column, staged[fk.parent], fk.parent_key).select(
-                F.lit(fk.child).alias("child_table"),
-                F.lit(fk.column).alias("fk_column"),
-                F.col("fk_value").cast("bigint").alias("fk_value"),
-                "row_count",
-            )
-        )
-    return union_all(parts)
+    split = F.split(F.col("test"), r"\.")
+    return orphans(_fk_checks(staged)).select(
+        split[0].alias("child_table"), split[1].alias("fk_column"), "fk_value", "row_count"
+    )
 
 
 def unaccepted_values(stg_patients: DataFrame, dim_patient: DataFrame) -> DataFrame:
@@ -98,49 +107,62 @@ def contract_violations(staged: Mapping[str, DataFrame]) -> DataFrame:
     Rules: not_null (NULL key column), unique (rows whose non-NULL key occurs
     more than once), foreign_key (rows with a non-NULL value lacking a
     parent), width (strings longer than the declared width, in characters)
-    and precision (money outside decimal(12,2)). The row-level rules of one
-    table are evaluated in a single aggregate over that table.
+    and precision (money outside decimal(12,2)). Row-level rules of a table
+    are one aggregate over it; keys and foreign keys of all tables share one
+    shuffle each.
     """
     parts = []
+    single_keys = []
     for name, spec in STAGED_TABLES.items():
         df = staged[name]
         aggs, labels = [], []
-        for k in spec.key:
-            aggs.append(F.count(F.when(F.col(k).isNull(), F.lit(1))))
-            labels.append((k, "not_null"))
+        if len(spec.key) > 1:
+            for k in spec.key:
+                aggs.append(F.count(F.when(F.col(k).isNull(), F.lit(1))))
+                labels.append((k, "not_null"))
+            dup = duplicated_values(df, list(spec.key)).agg(F.sum("row_count").alias("violating_rows"))
+            parts.append(
+                dup.select(
+                    F.lit(name).alias("table_name"), F.lit("|".join(spec.key)).alias("column_name"),
+                    F.lit("unique").alias("rule"),
+                    F.coalesce(F.col("violating_rows"), F.lit(0)).cast("bigint").alias("violating_rows"),
+                )
+            )
+        else:
+            single_keys.append(KeyCheck(f"{name}.{spec.key[0]}", df, spec.key[0]))
         for c, width in spec.widths.items():
             aggs.append(F.count(F.when(F.char_length(c) > width, F.lit(1))))
             labels.append((c, "width"))
         for c in MONEY_COLUMNS.get(name, ()):
             aggs.append(F.count(F.when(F.abs(F.col(c)) >= _MONEY_LIMIT, F.lit(1))))
             labels.append((c, "precision"))
-        row = df.agg(*[a.alias(f"_{i}") for i, a in enumerate(aggs)])
-        stack = ", ".join(f"'{c}', '{rule}', _{i}" for i, (c, rule) in enumerate(labels))
-        parts.append(
-            row.selectExpr(f"stack({len(labels)}, {stack}) AS (column_name, rule, violating_rows)").select(
-                F.lit(name).alias("table_name"), "column_name", "rule",
-                F.col("violating_rows").cast("bigint").alias("violating_rows"),
+        if aggs:
+            row = df.agg(*[a.alias(f"_{i}") for i, a in enumerate(aggs)])
+            stack = ", ".join(f"'{c}', '{rule}', _{i}" for i, (c, rule) in enumerate(labels))
+            parts.append(
+                row.selectExpr(f"stack({len(labels)}, {stack}) AS (column_name, rule, violating_rows)").select(
+                    F.lit(name).alias("table_name"), "column_name", "rule",
+                    F.col("violating_rows").cast("bigint").alias("violating_rows"),
+                )
             )
-        )
-        dup = duplicated_values(df, list(spec.key)).agg(F.sum("row_count").alias("violating_rows"))
+    split = F.split(F.col("test"), r"\.")
+    profiles = key_profiles(single_keys)
+    for rule, col in (("not_null", "null_rows"), ("unique", "duplicated_rows")):
         parts.append(
-            dup.select(
-                F.lit(name).alias("table_name"),
-                F.lit("|".join(spec.key)).alias("column_name"),
-                F.lit("unique").alias("rule"),
-                F.coalesce(F.col("violating_rows"), F.lit(0)).cast("bigint").alias("violating_rows"),
+            profiles.select(
+                split[0].alias("table_name"), split[1].alias("column_name"), F.lit(rule).alias("rule"),
+                F.col(col).cast("bigint").alias("violating_rows"),
             )
         )
-    for fk in FOREIGN_KEYS:
-        orphans = orphan_values(staged[fk.child], fk.column, staged[fk.parent], fk.parent_key)
-        parts.append(
-            orphans.agg(F.sum("row_count").alias("violating_rows")).select(
-                F.lit(fk.child).alias("table_name"),
-                F.lit(fk.column).alias("column_name"),
-                F.lit("foreign_key").alias("rule"),
-                F.coalesce(F.col("violating_rows"), F.lit(0)).cast("bigint").alias("violating_rows"),
-            )
+    parts.append(
+        orphans(_fk_checks(staged))
+        .groupBy("test")
+        .agg(F.sum("row_count").alias("violating_rows"))
+        .select(
+            split[0].alias("table_name"), split[1].alias("column_name"), F.lit("foreign_key").alias("rule"),
+            F.col("violating_rows").cast("bigint").alias("violating_rows"),
         )
+    )
     return union_all(parts).where(F.col("violating_rows") > 0)
 
 
@@ -191,26 +213,30 @@ def quality_suite(models: Mapping[str, DataFrame]) -> DataFrame:
 
     unique: non-NULL values occurring more than once; not_null: NULL rows;
     relationships: child rows whose non-NULL value has no parent;
-    accepted_values: distinct non-NULL values outside the list.
+    accepted_values: distinct non-NULL values outside the list. All key tests
+    share one aggregate and all relationship tests one anti join.
     """
-    parts = []
-    for model, col in KEY_TESTS:
-        df = models[model]
-        dup = duplicated_values(df, [col]).agg(F.count(F.lit(1)).alias("failures"))
-        nulls = df.agg(F.count(F.when(F.col(col).isNull(), F.lit(1))).alias("failures"))
-        for test, agg in (("unique", dup), ("not_null", nulls)):
-            parts.append(
-                agg.select(F.lit(model).alias("model"), F.lit(col).alias("column_name"),
-                           F.lit(test).alias("test_type"), "failures")
-            )
-    for child, col, parent, key in RELATIONSHIP_TESTS:
-        orphans = orphan_values(models[child], col, models[parent], key)
-        parts.append(
-            orphans.agg(F.sum("row_count").alias("failures")).select(
-                F.lit(child).alias("model"), F.lit(col).alias("column_name"),
-                F.lit("relationships").alias("test_type"), "failures",
-            )
+    split = F.split(F.col("test"), "/")
+    profiles = key_profiles([KeyCheck(f"{m}/{c}", models[m], c) for m, c in KEY_TESTS])
+    parts = [
+        profiles.select(split[0].alias("model"), split[1].alias("column_name"), F.lit(t).alias("test_type"),
+                        F.col(c).alias("failures"))
+        for t, c in (("unique", "duplicated_values"), ("not_null", "null_rows"))
+    ]
+    rel_checks = [
+        ForeignKeyCheck(f"{child}/{col}", models[child], col, models[parent], key)
+        for child, col, parent, key in RELATIONSHIP_TESTS
+    ]
+    failing = orphans(rel_checks).groupBy("test").agg(F.sum("row_count").alias("failures"))
+    rel_names = models[KEY_TESTS[0][0]].sparkSession.createDataFrame(
+        [(f"{c}/{col}",) for c, col, _, _ in RELATIONSHIP_TESTS], "test string"
+    )
+    parts.append(
+        rel_names.join(failing, "test", "left").select(
+            split[0].alias("model"), split[1].alias("column_name"), F.lit("relationships").alias("test_type"),
+            F.coalesce(F.col("failures"), F.lit(0)).alias("failures"),
         )
+    )
     for model, col, values in ACCEPTED_VALUE_TESTS:
         bad = unaccepted(models[model], col, list(values))
         parts.append(
