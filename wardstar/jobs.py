@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from wardstar.plans import analytics, events, lake, marts, quality, reports, warehouse
 from wardstar.plans.model import Warehouse
 from wardstar.sources.extracts import read_messages
-from wardstar.sources.layers import job_dir, published_locations
+from wardstar.sources.layers import job_dir, published_locations, write_tables
+from wardstar.sources.layers import publish as publish_layer
 from wardstar.sources.schemas import RAW_TABLES
 from wardstar.streaming import ingest, publish
 
@@ -213,18 +214,12 @@ def contract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contract violations of the staged tables; staging is published only when there are none."""
     w = Warehouse(spark, source_dir)
     root = job_dir(spark, "contract_violations")
-    staged_locs = {}
-    for name, df in w.staged_tables().items():
-        loc = f"{root}/staging/{name}"
-        df.write.parquet(loc)
-        staged_locs[name] = loc
+    staged_locs = write_tables({name: (df, f"{root}/staging/{name}") for name, df in w.staged_tables().items()})
     staged = {name: spark.read.parquet(loc) for name, loc in staged_locs.items()}
     violations_loc = f"{root}/violations"
     quality.contract_violations(staged).write.parquet(violations_loc)
     found = spark.read.parquet(violations_loc)
     if found.limit(1).count() == 0:
-        from wardstar.sources.layers import publish as publish_layer
-
         publish_layer(spark, f"{root}/published", staged_locs)
     return found
 
@@ -255,16 +250,13 @@ def raw_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def data_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 60 declared tests over staging and marts built first (written, then tested)."""
+    """The 60 declared tests over staging and marts, built and written first."""
     w = Warehouse(spark, source_dir)
     root = job_dir(spark, "data_quality_suite")
-    models = {f"stg_{n}": df for n, df in w.staged_tables().items()}
-    models.update(w.marts())
-    built = {}
-    for name, df in models.items():
-        df.write.parquet(f"{root}/{name}")
-        built[name] = spark.read.parquet(f"{root}/{name}")
-    return quality.quality_suite(built)
+    staged, built, _, _ = warehouse.build_layers(spark, w.raw_tables(), root)
+    models = {f"stg_{n}": df for n, df in staged.items()}
+    models.update(built)
+    return quality.quality_suite(models)
 
 
 # ---------------------------------------------------------------- jobs with outputs

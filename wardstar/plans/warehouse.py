@@ -18,7 +18,7 @@ from wardstar.plans import marts
 from wardstar.plans.quality import contract_violations, layer_row_counts, quality_suite
 from wardstar.plans.staging import Staging
 from wardstar.sources.extracts import read_csv_extract, read_extract, write_csv_extract
-from wardstar.sources.layers import new_run_dir, publish, published_locations
+from wardstar.sources.layers import new_run_dir, publish, published_locations, write_tables
 from wardstar.sources.schemas import RAW_TABLES, STAGED_TABLES
 
 
@@ -54,14 +54,11 @@ def load_raw_layer(
     before anything is published. Returns table_name and row_count per table.
     """
     run = new_run_dir(raw_root)
-    written: dict[str, str] = {}
+    names = tables or list(RAW_TABLES)
     try:
-        for name in tables or list(RAW_TABLES):
-            loc = f"{run}/{name}"
-            read_extract(spark, source, name, fmt).write.mode("errorifexists").parquet(loc)
-            written[name] = loc
+        written = write_tables({name: (read_extract(spark, source, name, fmt), f"{run}/{name}") for name in names})
     except Exception as err:
-        raise LoadFailed(f"raw load failed at {name!r}; previous raw layer left in place") from err
+        raise LoadFailed(f"raw load failed; previous raw layer left in place: {err}") from err
     publish(spark, raw_root, written)
     return _counts(spark, written)
 
@@ -125,6 +122,24 @@ def build_marts(spark: SparkSession, staged: dict[str, DataFrame], as_of: dt.dat
     }
 
 
+def build_layers(
+    spark: SparkSession, raw: dict[str, DataFrame], run: str, as_of: dt.date | None = None
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame], dict[str, str], dict[str, str]]:
+    """Write the twelve staged tables, then the marts built from the written staging.
+
+    Returns the staged and mart DataFrames read back from their files, and
+    their locations. Marts never recompute the staging deduplication.
+    """
+    staging = Staging(raw)
+    staged_locs = write_tables({name: (staging[name], f"{run}/staging/{name}") for name in STAGED_TABLES})
+    staged = {name: spark.read.parquet(loc) for name, loc in staged_locs.items()}
+    mart_locs = write_tables(
+        {name: (df, f"{run}/analytics/{name}") for name, df in build_marts(spark, staged, as_of).items()}
+    )
+    built = {name: spark.read.parquet(loc) for name, loc in mart_locs.items()}
+    return staged, built, staged_locs, mart_locs
+
+
 def refresh_warehouse(
     spark: SparkSession,
     source: str,
@@ -152,22 +167,9 @@ def refresh_warehouse(
     raw = published_raw(spark, f"{root}/raw")
     run = new_run_dir(f"{root}/runs")
 
-    staging = Staging(raw)
-    staged_locs = {}
-    for name in STAGED_TABLES:
-        loc = f"{run}/staging/{name}"
-        staging[name].write.mode("errorifexists").parquet(loc)
-        staged_locs[name] = loc
-    staged = {name: spark.read.parquet(loc) for name, loc in staged_locs.items()}
+    staged, built, staged_locs, mart_locs = build_layers(spark, raw, run, as_of)
     violations = contract_violations(staged)
 
-    mart_locs = {}
-    for name, df in build_marts(spark, staged, as_of).items():
-        loc = f"{run}/analytics/{name}"
-        df.write.mode("errorifexists").parquet(loc)
-        mart_locs[name] = loc
-    built = {name: spark.read.parquet(loc) for name, loc in mart_locs.items()}
-
     models = {f"stg_{n}": df for n, df in staged.items()}
     models.update(built)
     tests_loc = f"{run}/tests"

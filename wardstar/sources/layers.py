@@ -80,3 +80,31 @@ def read_published(spark: SparkSession, base: str, name: str) -> DataFrame:
     if name not in locations:
         raise FileNotFoundError(f"no published version of {name!r} under {base}")
     return spark.read.parquet(locations[name])
+
+
+def write_tables(tables: dict[str, tuple[DataFrame, str]], parallelism: int = 8) -> dict[str, str]:
+    """Write independent tables concurrently, each as Parquet into its own new folder.
+
+    Spark runs jobs submitted from several threads side by side, so many
+    small tables keep the cluster busy instead of queueing one after another.
+    Returns name -> location; the first failure is raised after all writes end.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        name, (df, path) = item
+        df.write.mode("errorifexists").parquet(path)
+        return name, path
+
+    errors, written = [], {}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(write, item) for item in tables.items()]
+        for f in futures:
+            try:
+                name, path = f.result()
+                written[name] = path
+            except Exception as err:
+                errors.append(err)
+    if errors:
+        raise errors[0]
+    return written
