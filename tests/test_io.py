@@ -73,6 +73,7 @@ def test_lake_month_reads_only_its_partition(spark):
     assert back.count() == summary.count()
     assert back.agg(F.sum("total_visits")).first()[0] == summary.agg(F.sum("total_visits")).first()[0]
 
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     month = lake.read_lake_month(spark, os.path.join(work, "lake"), 2024, 6)
     plan = month._jdf.queryExecution().executedPlan().toString()
     pruning = plan[plan.index("PartitionFilters"):].split("]")[0]
