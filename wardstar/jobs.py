@@ -49,11 +49,16 @@ stg_hospital_visits = _stg("hospital_visits")
 
 
 def _checked_calendar(spark: SparkSession, source_dir: str, style: str) -> DataFrame:
+    """Write the calendar in full as a new published version, with a report of dates it does not cover."""
     w = Warehouse(spark, source_dir)
+    root = job_dir(spark, f"dim_date_{style}")
     outside = marts.calendar_coverage(w.stg("hospital_visits"), w.stg("prescriptions"))
-    loc = f"{job_dir(spark, 'calendar_coverage')}/outside_range"
-    outside.write.parquet(loc)
-    return marts.dim_date(spark, style=style)
+    written = write_tables(
+        {"dim_date": (marts.dim_date(spark, style=style), f"{root}/dim_date"),
+         "calendar_coverage": (outside, f"{root}/calendar_coverage")}
+    )
+    publish_layer(spark, root, written)
+    return spark.read.parquet(written["dim_date"])
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:

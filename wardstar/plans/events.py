@@ -48,7 +48,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     NULL or of the wrong type.
     """
     env = F.from_json("value", ENVELOPE_DDL, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    df = messages.withColumn("_env", env)
+    # The parse runs inside a one-element generator: filters on its fields are then
+    # evaluated above it instead of being pushed below with the parse repeated.
+    df = messages.select(*messages.columns, F.explode(F.array(env)).alias("_env"))
     raw_time = F.col("_env.event_time")
     event_time = F.when(raw_time.rlike(_ISO_WITH_OFFSET), F.try_to_timestamp(raw_time))
     is_object = F.col("value").isNotNull() & (
