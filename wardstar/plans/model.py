@@ -54,8 +54,10 @@ class Warehouse:
         )
 
     def dim_patient(self, age_mode: str = "completed") -> DataFrame:
+        # Policies are ranked with dense_rank, so repeated raw pairs share a rank and the
+        # raw bridge gives the same insurers as its distinct pairs, one shuffle sooner.
         return marts.dim_patient(
-            self.stg("patients"), self.stg("patient_insurance"), self.stg("insurance_providers"), self.as_of, age_mode
+            self.stg("patients"), self.raw("patient_insurance"), self.stg("insurance_providers"), self.as_of, age_mode
         )
 
     def fact_prescription(self) -> DataFrame:
