@@ -164,6 +164,12 @@ def readmissions_within_30_days(spark: SparkSession, source_dir: str) -> DataFra
     return analytics.readmissions_within_30_days(Warehouse(spark, source_dir).stg("hospital_visits"))
 
 
+def readmission_rate_by_hospital(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each hospital's discharges followed by a readmission within 30 days."""
+    w = Warehouse(spark, source_dir)
+    return analytics.readmission_rate_by_hospital(w.stg("hospital_visits"), w.fact_hospital_visit())
+
+
 def doctor_monthly_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
     return analytics.doctor_monthly_workload(w.fact_hospital_visit(), w.fact_prescription())

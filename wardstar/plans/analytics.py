@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from wardstar.functions import epoch_day
+from wardstar.functions import epoch_day, half_away_ratio
 from wardstar.operators.distinct import approx_distinct_by_group
 from wardstar.operators.intervals import key_to_date, occupancy_by_day
 
@@ -124,6 +124,40 @@ def readmissions_within_30_days(visits: DataFrame, window_days: int = READMISSIO
     )
 
 
+def readmission_rate_by_hospital(visits: DataFrame, facts: DataFrame, window_days: int = READMISSION_WINDOW_DAYS) -> DataFrame:
+    """Share of each hospital's index discharges followed by a readmission within `window_days`.
+
+    Index discharges are the visits eligible for the readmission scan (known
+    patient and dates, discharge not before admission), grouped by the
+    visit's hospital name (NULL is a group). A discharge counts as
+    readmitted when some later visit names it as its previous visit.
+    Columns: hospital, discharges, readmissions, readmission_pct (0-100, 1 place).
+    """
+    readmitted = (
+        readmissions_within_30_days(visits, window_days)
+        .select(F.col("previous_visit_id").alias("visit_id"))
+        .distinct()
+        .withColumn("_readmitted", F.lit(1))
+    )
+    index = facts.where(
+        F.col("patient_id").isNotNull()
+        & F.col("admission_date").isNotNull()
+        & F.col("discharge_date").isNotNull()
+        & (F.col("discharge_date") >= F.col("admission_date"))
+    ).select("visit_id", "hospital")
+    return (
+        index.join(readmitted, "visit_id", "left")
+        .groupBy("hospital")
+        .agg(F.count(F.lit(1)).alias("discharges"), F.count("_readmitted").alias("readmissions"))
+        .select(
+            "hospital",
+            "discharges",
+            "readmissions",
+            half_away_ratio("100 * readmissions", "discharges", 1, "decimal(4,1)").alias("readmission_pct"),
+        )
+    )
+
+
 def doctor_monthly_workload(visits: DataFrame, rx: DataFrame) -> DataFrame:
     """Per doctor and month: visits admitted, distinct patients and prescriptions written."""
     v = (
@@ -251,6 +285,7 @@ __all__ = [
     "medication_spend_by_month",
     "patient_activity_summary",
     "prescription_cost_by_specialty",
+    "readmission_rate_by_hospital",
     "readmissions_within_30_days",
 ]
 

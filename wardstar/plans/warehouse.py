@@ -168,13 +168,17 @@ def refresh_warehouse(
     run = new_run_dir(f"{root}/runs")
 
     staged, built, staged_locs, mart_locs = build_layers(spark, raw, run, as_of)
-    violations = contract_violations(staged)
-
     models = {f"stg_{n}": df for n, df in staged.items()}
     models.update(built)
-    tests_loc = f"{run}/tests"
-    quality_suite(models).write.mode("errorifexists").parquet(tests_loc)
-    tests = spark.read.parquet(tests_loc)
+    checks = write_tables(
+        {
+            "tests": (quality_suite(models), f"{run}/tests"),
+            "violations": (contract_violations(staged), f"{run}/violations"),
+        }
+    )
+    tests = spark.read.parquet(checks["tests"])
+    violations = spark.read.parquet(checks["violations"])
+    tests_loc = checks["tests"]
 
     counts = layer_row_counts(
         {
