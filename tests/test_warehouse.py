@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from wardstar.plans import warehouse
 from wardstar.plans.model import Warehouse
-from wardstar.sources.layers import published_locations
+from wardstar.sources.layers import published_locations, register_views
 from wardstar.sources.schemas import FOREIGN_KEYS, RAW_TABLES
 
 
@@ -68,6 +68,8 @@ def test_clean_extracts_publish_and_rerun_is_identical(spark):
     marts = published_locations(spark, os.path.join(root, "analytics"))
     assert set(marts) == {"dim_date", "dim_medication", "dim_procedure", "dim_doctor", "dim_patient",
                           "fact_prescription", "fact_hospital_visit"}
+    assert "analytics_dim_patient" in register_views(spark, os.path.join(root, "analytics"), "analytics_")
+    assert spark.sql("SELECT count(*) FROM analytics_fact_hospital_visit").first()[0] > 0
     counts = {r.table_name: r.row_count for r in first.row_counts.collect()}
     second = warehouse.refresh_warehouse(spark, source, root, as_of=dt.date(2026, 1, 1))
     assert {r.table_name: r.row_count for r in second.row_counts.collect()} == counts

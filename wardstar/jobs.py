@@ -17,7 +17,6 @@ from wardstar.plans.model import Warehouse
 from wardstar.sources.extracts import read_messages
 from wardstar.sources.layers import job_dir, published_locations, write_tables
 from wardstar.sources.layers import publish as publish_layer
-from wardstar.sources.schemas import RAW_TABLES
 from wardstar.streaming import ingest, publish
 
 # ---------------------------------------------------------------- staging
@@ -429,5 +428,3 @@ def publish_patient_events(spark: SparkSession, source_dir: str) -> DataFrame:
     publish.publish_to_files(ingest.read_stored_events(spark, tables), out)
     return spark.read.parquet(out)
 
-
-__all__ = [name for name in dir() if not name.startswith("_")] + [f"stg_{t}" for t in RAW_TABLES]

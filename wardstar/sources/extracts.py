@@ -64,6 +64,16 @@ def read_csv_extract(spark: SparkSession, path: str, spec: TableSpec) -> DataFra
     return spark.read.schema(spec.schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with column names from the header and types inferred from the values.
+
+    Inference costs an extra pass over the data and turns text codes with
+    leading zeros (zip 00501) into numbers; prefer the declared-schema readers
+    for warehouse loads.
+    """
+    return spark.read.options(header="true", inferSchema="true", escape='"', multiLine="true").csv(path)
+
+
 def read_extract(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw extract with its declared schema."""
     spec = RAW_TABLES[table]

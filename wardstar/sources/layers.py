@@ -82,18 +82,36 @@ def read_published(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(locations[name])
 
 
-def write_tables(tables: dict[str, tuple[DataFrame, str]], parallelism: int = 8) -> dict[str, str]:
-    """Write independent tables concurrently, each as Parquet into its own new folder.
+def register_views(spark: SparkSession, base: str, prefix: str = "") -> list[str]:
+    """Expose the current version of every table published under `base` as a temporary view.
+
+    Views are named `<prefix><table>`, so a layer can be queried with SQL,
+    for example `register_views(spark, root + "/analytics")` then
+    `spark.sql("SELECT * FROM dim_patient")`.
+    """
+    names = []
+    for name, location in sorted(published_locations(spark, base).items()):
+        spark.read.parquet(location).createOrReplaceTempView(f"{prefix}{name}")
+        names.append(f"{prefix}{name}")
+    return names
+
+
+def write_tables(
+    tables: dict[str, tuple[DataFrame, str]], parallelism: int = 8, mode: str = "errorifexists"
+) -> dict[str, str]:
+    """Write independent tables concurrently, each as Parquet into its own folder.
 
     Spark runs jobs submitted from several threads side by side, so many
     small tables keep the cluster busy instead of queueing one after another.
+    By default every folder must be new; `mode="overwrite"` is for folders the
+    caller owns (a micro-batch rewriting its own output on retry).
     Returns name -> location; the first failure is raised after all writes end.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     def write(item):
         name, (df, path) = item
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode(mode).parquet(path)
         return name, path
 
     errors, written = [], {}

@@ -34,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardstar.functions import utc_hour_start
 from wardstar.operators.dedup import latest_row_per_key
 from wardstar.plans import events
+from wardstar.sources.layers import write_tables
 from wardstar.sources.schemas import EVENT_MESSAGE_DDL
 
 BATCH_COLUMN = "batch"
@@ -127,20 +128,9 @@ class EventIngest:
         spark = batch.sparkSession
         key = self._batch_key(epoch_id)
         decoded = events.decode_messages(batch).persist()
+        firsts = None
         try:
-            seen_bad = _read_or_empty(spark, self.tables.quarantine, QUARANTINE_DDL).where(
-                F.col(BATCH_COLUMN) != F.lit(key)
-            ).select("msg_partition", "msg_offset")
-            rejected = (
-                decoded.where(F.col("reject_reason").isNotNull())
-                .select("msg_partition", "msg_offset", "received_at", "value", F.col("reject_reason").alias("reason"))
-                .join(seen_bad, ["msg_partition", "msg_offset"], "left_anti")
-            )
-            self._write(rejected, self.tables.quarantine, key)
-
             valid = decoded.where(F.col("reject_reason").isNull())
-            self._write(events.consumed_counts(valid), self.tables.partials("consumed"), key)
-
             firsts = events.first_deliveries(valid).persist()
             stored_ids = _read_or_empty(spark, self.tables.events, STORED_DDL).where(
                 F.col(BATCH_COLUMN) != F.lit(key)
@@ -156,13 +146,31 @@ class EventIngest:
             )
             self._write(fresh, self.tables.events, key)
 
+            seen_bad = _read_or_empty(spark, self.tables.quarantine, QUARANTINE_DDL).where(
+                F.col(BATCH_COLUMN) != F.lit(key)
+            ).select("msg_partition", "msg_offset")
+            rejected = (
+                decoded.where(F.col("reject_reason").isNotNull())
+                .select("msg_partition", "msg_offset", "received_at", "value", F.col("reject_reason").alias("reason"))
+                .join(seen_bad, ["msg_partition", "msg_offset"], "left_anti")
+            )
             new_rows = spark.read.parquet(f"{self.tables.events}/{BATCH_COLUMN}={key}")
-            self._write(events.hourly_counts(new_rows), self.tables.partials("hourly"), key)
             vitals = events.typed_events(new_rows, "vital_sign")
-            self._write(events.latest_vitals(vitals), self.tables.partials("latest_vitals"), key)
-            self._write(_vitals_partial(vitals), self.tables.partials("vitals_hourly"), key)
-            firsts.unpersist()
+            folder = f"{BATCH_COLUMN}={key}"
+            # These outputs depend only on this batch and are written side by side.
+            write_tables(
+                {
+                    "quarantine": (rejected, f"{self.tables.quarantine}/{folder}"),
+                    "consumed": (events.consumed_counts(valid), f"{self.tables.partials('consumed')}/{folder}"),
+                    "hourly": (events.hourly_counts(new_rows), f"{self.tables.partials('hourly')}/{folder}"),
+                    "latest_vitals": (events.latest_vitals(vitals), f"{self.tables.partials('latest_vitals')}/{folder}"),
+                    "vitals_hourly": (_vitals_partial(vitals), f"{self.tables.partials('vitals_hourly')}/{folder}"),
+                },
+                mode="overwrite",
+            )
         finally:
+            if firsts is not None:
+                firsts.unpersist()
             decoded.unpersist()
 
 
