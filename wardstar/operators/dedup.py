@@ -25,8 +25,7 @@ def first_row_per_key(df: DataFrame, keys: list[str] | tuple[str, ...]) -> DataF
     return (
         df.groupBy(*keys)
         .agg(F.min(F.struct(*rest)).alias(_ROW))
-        .select(*keys, *[F.col(f"{_ROW}.{c}").alias(c) for c in rest])
-        .select(*df.columns)
+        .select(*[F.col(c) if c in keys else F.col(f"{_ROW}.{c}").alias(c) for c in df.columns])
     )
 
 

@@ -66,11 +66,14 @@ class Staging:
 
     def __init__(self, raw: dict[str, DataFrame | Callable[[], DataFrame]]):
         self._raw = raw
+        self._read: dict[str, DataFrame] = {}
         self._built: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
-        src = self._raw[table]
-        return src() if callable(src) else src
+        if table not in self._read:
+            src = self._raw[table]
+            self._read[table] = src() if callable(src) else src
+        return self._read[table]
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._built:

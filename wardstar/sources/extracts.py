@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.sources.schemas import RAW_TABLES, TableSpec
+from wardstar.sources.schemas import EVENT_MESSAGE_DDL, RAW_TABLES, TableSpec
 
 # CSV dialect of exported and loaded extracts: quotes are doubled, values keep
 # their spaces and tabs, an unquoted empty field is NULL and a quoted empty
@@ -50,11 +50,6 @@ def extract_path(folder: str, table: str, fmt: str = "parquet") -> str:
     return f"{folder}/{table}.parquet" if fmt == "parquet" else f"{folder}/{table}"
 
 
-def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Project a DataFrame onto the spec's columns, in order, with declared types."""
-    return df.select([F.col(c).cast(t).alias(c) for c, t in spec.columns])
-
-
 def read_csv_extract(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Typed CSV load with the declared schema; columns bind by position.
 
@@ -79,7 +74,9 @@ def read_extract(spark: SparkSession, folder: str, table: str, fmt: str = "parqu
     spec = RAW_TABLES[table]
     path = extract_path(folder, table, fmt)
     if fmt == "parquet":
-        return conform(spark.read.parquet(path), spec)
+        # The declared schema spares a footer read per file to infer one, and
+        # already gives the declared names, order and types.
+        return spark.read.schema(spec.schema).parquet(path)
     if fmt == "csv":
         return read_csv_extract(spark, path, spec)
     raise ValueError(f"unsupported extract format: {fmt}")
@@ -87,7 +84,8 @@ def read_extract(spark: SparkSession, folder: str, table: str, fmt: str = "parqu
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Read the patient-event topic captured as a table of messages."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/patient_event_messages.parquet").select(
+    path = f"{folder.rstrip('/')}/patient_event_messages.parquet"
+    return spark.read.schema(EVENT_MESSAGE_DDL).parquet(path).select(
         F.col("msg_partition").cast("int"),
         F.col("msg_offset").cast("bigint"),
         F.col("received_at").cast("timestamp"),
