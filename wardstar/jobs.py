@@ -376,6 +376,14 @@ def lab_results_during_stay(spark: SparkSession, source_dir: str) -> DataFrame:
     return events.labs_during_stay(w.typed_events("lab_result"), w.stg("hospital_visits"))
 
 
+def abnormal_labs_during_stay_by_hospital(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lab results taken during stays, and the abnormal share, per hospital name."""
+    w = Warehouse(spark, source_dir)
+    return events.abnormal_labs_during_stay_by_hospital(
+        w.typed_events("lab_result"), w.stg("hospital_visits"), w.fact_hospital_visit()
+    )
+
+
 def approx_distinct_event_patients_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return events.distinct_patients_by_day(Warehouse(spark, source_dir).stored_events())
 

@@ -246,6 +246,30 @@ def labs_during_stay(labs: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
+def abnormal_labs_during_stay_by_hospital(labs: DataFrame, visits: DataFrame, facts: DataFrame) -> DataFrame:
+    """Lab results taken during stays and their abnormal share (0-100, 1 place), per hospital name.
+
+    A result taken during several overlapping stays counts once per stay, like
+    lab_results_during_stay; the hospital is the visit's (NULL is a group).
+    """
+    during = labs_during_stay(labs, visits).select("visit_id", "abnormal_flag")
+    per_visit = during.groupBy("visit_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("abnormal_flag"), F.lit(1))).alias("_abn")
+    )
+    hosp = facts.select(F.col("visit_id").alias("_v"), "hospital")
+    return (
+        per_visit.join(hosp, per_visit["visit_id"] == hosp["_v"], "inner")
+        .groupBy("hospital")
+        .agg(F.sum("_n").cast("bigint").alias("results"), F.sum("_abn").cast("bigint").alias("abnormal"))
+        .select(
+            "hospital",
+            "results",
+            "abnormal",
+            half_away_ratio("100 * abnormal", "results", 1, "decimal(4,1)").alias("abnormal_pct"),
+        )
+    )
+
+
 def distinct_patients_by_day(stored: DataFrame) -> DataFrame:
     """Approximate distinct patients with stored events per UTC day (exact for small days)."""
     days = stored.select(utc_date("event_time").alias("event_date"), "patient_id")
