@@ -307,3 +307,20 @@ def test_event_decoding_and_first_copy(spark):
     labs = events.typed_events(stored, "lab_result")
     flag = events.lab_flag_mismatches(labs).first()
     assert (flag.event_id, flag.out_of_range, flag.abnormal_flag) == ("a", True, False)
+
+
+def test_approximate_distinct_is_exact_when_small_and_close_when_large(spark):
+    from wardstar.operators.distinct import approx_distinct_by_group
+
+    sizes = {1: 1, 2: 99, 3: 150, 4: 5000, 5: 50000}
+    parts = [spark.range(n * 3).select(F.lit(g).alias("g"), (F.col("id") % n).alias("v")) for g, n in sizes.items()]
+    df = parts[0]
+    for p in parts[1:]:
+        df = df.unionByName(p)
+    got = {r.g: r.n for r in approx_distinct_by_group(df, "g", "v", "n").collect()}
+    for g, n in sizes.items():
+        if n < 100:
+            assert got[g] == n
+        else:
+            assert abs(got[g] - n) <= 0.05 * n
+    assert got[3] == 150

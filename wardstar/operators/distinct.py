@@ -3,7 +3,10 @@
 A HyperLogLog++ sketch per group keeps the shuffle to one small sketch per
 group and map task. Sketch estimates for small groups can be off by one, so
 groups whose estimate is under `exact_below` are recounted exactly over their
-own rows only (a semi join restricts the second pass to those groups).
+own rows only (a semi join restricts the second pass to those groups). With a
+relative error of about 1%, a group of fewer than 100 distinct values never
+reaches an estimate of 200, so every such group is recounted, while large
+groups, which hold most of the rows, are not.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ def approx_distinct_by_group(
     value: str,
     out: str,
     rsd: float = 0.01,
-    exact_below: int = 1000,
+    exact_below: int = 200,
     extra_aggs: list | None = None,
 ) -> DataFrame:
     """Per group: approximate count of distinct non-NULL `value`, exact under `exact_below`."""
