@@ -74,15 +74,29 @@ def test_stream_matches_batch_and_survives_restart_and_replay(spark, topic):
     once = {r.event_type: r.consumed for r in events.consumed_counts(events.valid_events(msgs)).collect()}
     assert consumed == {k: 2 * v for k, v in once.items()}
 
-    hourly = ingest.read_hourly_counts(spark, tables)
-    assert multiset(rows_of_spark(hourly)) == multiset(rows_of_spark(events.hourly_counts(batch)))
     vitals = events.typed_events(batch, "vital_sign")
-    assert multiset(rows_of_spark(ingest.read_latest_vitals(spark, tables))) == multiset(
-        rows_of_spark(events.latest_vitals(vitals))
-    )
-    assert multiset(rows_of_spark(ingest.read_vitals_hourly(spark, tables))) == multiset(
-        rows_of_spark(events.vitals_hourly(vitals))
+
+    def check_aggregates():
+        hourly = ingest.read_hourly_counts(spark, tables)
+        assert multiset(rows_of_spark(hourly)) == multiset(rows_of_spark(events.hourly_counts(batch)))
+        assert multiset(rows_of_spark(ingest.read_latest_vitals(spark, tables))) == multiset(
+            rows_of_spark(events.latest_vitals(vitals))
+        )
+        assert multiset(rows_of_spark(ingest.read_vitals_hourly(spark, tables))) == multiset(
+            rows_of_spark(events.vitals_hourly(vitals))
+        )
+
+    check_aggregates()
+    # Compaction keeps every reader's result; batches after it still add on top.
+    ingest.compact_partials(spark, tables)
+    check_aggregates()
+    ingest.drain(
+        ingest.file_message_stream(spark, landing, max_files_per_trigger=1), tables, os.path.join(work, "checkpoint3")
     )
+    ingest.compact_partials(spark, tables)
+    check_aggregates()
+    consumed = {r.event_type: r.consumed for r in ingest.read_consumed_counts(spark, tables).collect()}
+    assert consumed == {k: 3 * v for k, v in once.items()}
 
 
 def test_published_events_reingest_to_same_rows(spark, topic):

@@ -229,38 +229,112 @@ def read_quarantine(spark: SparkSession, tables: EventTables) -> DataFrame:
     return _read_or_empty(spark, tables.quarantine, QUARANTINE_DDL).drop(BATCH_COLUMN)
 
 
+# Partial aggregates: their schema, how partials merge, and how a merged partial is reported.
+PARTIAL_DDL = {
+    "consumed": "event_type string, consumed bigint",
+    "hourly": "window_start timestamp, event_type string, events bigint",
+    "latest_vitals": (
+        "patient_id bigint, event_id string, event_time timestamp, heart_rate_bpm int, systolic_bp int, "
+        "diastolic_bp int, temperature_f double, spo2_pct int"
+    ),
+    "vitals_hourly": (
+        "patient_id bigint, window_start timestamp, readings bigint, hr_sum bigint, hr_n bigint, "
+        "min_spo2_pct int, max_temperature_f double"
+    ),
+}
+
+
+def _merge(name: str, parts: DataFrame) -> DataFrame:
+    """Merge partials of one aggregate into a partial of the same schema."""
+    if name == "consumed":
+        return parts.groupBy("event_type").agg(F.sum("consumed").cast("bigint").alias("consumed"))
+    if name == "hourly":
+        return parts.groupBy("window_start", "event_type").agg(F.sum("events").cast("bigint").alias("events"))
+    if name == "latest_vitals":
+        return latest_row_per_key(parts, ["patient_id"], ["event_time"])
+    if name == "vitals_hourly":
+        return parts.groupBy("patient_id", "window_start").agg(
+            F.sum("readings").cast("bigint").alias("readings"),
+            F.sum("hr_sum").cast("bigint").alias("hr_sum"),
+            F.sum("hr_n").cast("bigint").alias("hr_n"),
+            F.min("min_spo2_pct").alias("min_spo2_pct"),
+            F.max("max_temperature_f").alias("max_temperature_f"),
+        )
+    raise ValueError(f"unknown partial aggregate: {name}")
+
+
+def _coverage(spark: SparkSession, tables: EventTables, name: str) -> DataFrame:
+    return _read_or_empty(spark, f"{tables.partials(name)}_snapshots", "snapshot string, covered string, made_at double")
+
+
+def _visible_partials(spark: SparkSession, tables: EventTables, name: str) -> tuple[DataFrame, DataFrame]:
+    """All partial folders of one listing, and those not covered by the latest snapshot.
+
+    A snapshot covers every folder of the listing it was built from, including
+    earlier snapshots and the folders they covered, so coverage is cumulative.
+    """
+    parts = _read_or_empty(spark, tables.partials(name), PARTIAL_DDL[name])
+    cov = _coverage(spark, tables, name)
+    latest = cov.agg(F.max_by("snapshot", "made_at").alias("snapshot"))
+    covered = cov.join(latest, "snapshot", "left_semi").select(F.col("covered").alias(BATCH_COLUMN))
+    return parts, parts.join(covered, BATCH_COLUMN, "left_anti")
+
+
+def read_partials(spark: SparkSession, tables: EventTables, name: str) -> DataFrame:
+    """The current merged value of one partial aggregate."""
+    _, visible = _visible_partials(spark, tables, name)
+    return _merge(name, visible.drop(BATCH_COLUMN))
+
+
+def compact_partials(spark: SparkSession, tables: EventTables, names: list[str] | None = None) -> None:
+    """Roll every visible partial of each aggregate into one snapshot folder.
+
+    The snapshot and the list of batch folders it covers come from one file
+    listing, so batches written meanwhile stay visible on their own. Covered
+    folders are left in place (readers skip them); nothing is deleted.
+    """
+    import time
+    import uuid
+
+    for name in names or list(PARTIAL_DDL):
+        listed, visible = _visible_partials(spark, tables, name)
+        visible = visible.persist()
+        try:
+            key = f"snapshot-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+            _merge(name, visible.drop(BATCH_COLUMN)).write.mode("errorifexists").parquet(
+                f"{tables.partials(name)}/{BATCH_COLUMN}={key}"
+            )
+            (
+                listed.select(F.col(BATCH_COLUMN).alias("covered"))
+                .distinct()
+                .select(F.lit(key).alias("snapshot"), "covered", F.lit(time.time()).alias("made_at"))
+                .coalesce(1)
+                .write.mode("append")
+                .parquet(f"{tables.partials(name)}_snapshots")
+            )
+        finally:
+            visible.unpersist()
+
+
 def read_consumed_counts(spark: SparkSession, tables: EventTables) -> DataFrame:
-    parts = _read_or_empty(spark, tables.partials("consumed"), "event_type string, consumed bigint")
-    return parts.groupBy("event_type").agg(F.sum("consumed").cast("bigint").alias("consumed"))
+    return read_partials(spark, tables, "consumed")
 
 
 def read_hourly_counts(spark: SparkSession, tables: EventTables) -> DataFrame:
-    parts = _read_or_empty(
-        spark, tables.partials("hourly"), "window_start timestamp, event_type string, events bigint"
-    )
-    return parts.groupBy("window_start", "event_type").agg(F.sum("events").cast("bigint").alias("events"))
+    return read_partials(spark, tables, "hourly")
 
 
 def read_latest_vitals(spark: SparkSession, tables: EventTables) -> DataFrame:
-    parts = _read_or_empty(
-        spark,
-        tables.partials("latest_vitals"),
-        "patient_id bigint, event_id string, event_time timestamp, heart_rate_bpm int, systolic_bp int, "
-        "diastolic_bp int, temperature_f double, spo2_pct int",
-    ).drop(BATCH_COLUMN)
-    return latest_row_per_key(parts, ["patient_id"], ["event_time"])
+    return read_partials(spark, tables, "latest_vitals")
 
 
 def read_vitals_hourly(spark: SparkSession, tables: EventTables) -> DataFrame:
-    parts = _read_or_empty(
-        spark,
-        tables.partials("vitals_hourly"),
-        "patient_id bigint, window_start timestamp, readings bigint, hr_sum bigint, hr_n bigint, "
-        "min_spo2_pct int, max_temperature_f double",
-    )
-    return parts.groupBy("patient_id", "window_start").agg(
-        F.sum("readings").cast("bigint").alias("readings"),
-        (F.sum("hr_sum") / F.sum("hr_n")).cast("double").alias("mean_heart_rate"),
-        F.min("min_spo2_pct").alias("min_spo2_pct"),
-        F.max("max_temperature_f").alias("max_temperature_f"),
+    merged = read_partials(spark, tables, "vitals_hourly")
+    return merged.select(
+        "patient_id",
+        "window_start",
+        "readings",
+        F.try_divide(F.col("hr_sum"), F.col("hr_n")).cast("double").alias("mean_heart_rate"),
+        "min_spo2_pct",
+        "max_temperature_f",
     )
