@@ -61,27 +61,30 @@ def key_profiles(checks: Sequence[KeyCheck]) -> DataFrame:
     )
 
 
+def _stack_columns(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """One (test, value) row per input row and listed column, from a single pass over `df`."""
+    rows = F.array(*[F.struct(F.lit(t).alias("test"), F.col(c).cast("bigint").alias("fk_value")) for t, c in pairs])
+    return df.select(F.inline(rows)).where(F.col("fk_value").isNotNull())
+
+
 def orphans(checks: Sequence[ForeignKeyCheck]) -> DataFrame:
     """Per test: non-NULL child values absent from the parent key, with the child rows holding them.
 
-    Columns: test, fk_value (bigint), row_count. One anti join serves every test.
+    Columns: test, fk_value (bigint), row_count. One anti join serves every
+    test, and each table is read once per side: all foreign keys of a child
+    table, and all tests a parent key serves, come from one pass over it.
     """
-    values = union_all(
-        [
-            c.child.where(F.col(c.column).isNotNull()).select(
-                F.lit(c.test).alias("test"), F.col(c.column).cast("bigint").alias("fk_value")
-            )
-            for c in checks
-        ]
-    ).groupBy("test", "fk_value").agg(F.count(F.lit(1)).alias("row_count"))
-    keys = union_all(
-        [
-            c.parent.where(F.col(c.key).isNotNull()).select(
-                F.lit(c.test).alias("test"), F.col(c.key).cast("bigint").alias("fk_value")
-            )
-            for c in checks
-        ]
-    ).distinct()
+    children: dict[int, tuple[DataFrame, list[tuple[str, str]]]] = {}
+    parents: dict[int, tuple[DataFrame, list[tuple[str, str]]]] = {}
+    for c in checks:
+        children.setdefault(id(c.child), (c.child, []))[1].append((c.test, c.column))
+        parents.setdefault(id(c.parent), (c.parent, []))[1].append((c.test, c.key))
+    values = (
+        union_all([_stack_columns(df, pairs) for df, pairs in children.values()])
+        .groupBy("test", "fk_value")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    keys = union_all([_stack_columns(df, pairs) for df, pairs in parents.values()]).distinct()
     return values.join(keys, ["test", "fk_value"], "left_anti")
 
 
