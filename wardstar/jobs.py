@@ -235,18 +235,24 @@ def contract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of patients, visits and prescriptions in the raw, staging and analytics layers.
+
+    The layers are built and written once (marts from the written staging),
+    then counted from the written files.
+    """
     w = Warehouse(spark, source_dir)
+    staged, built, _, _ = warehouse.build_layers(spark, w.raw_tables(), job_dir(spark, "layer_row_counts"))
     return quality.layer_row_counts(
         {
             "raw.patients": w.raw("patients"),
-            "staging.patients": w.stg("patients"),
-            "analytics.patient_dim": w.dim_patient(),
+            "staging.patients": staged["patients"],
+            "analytics.patient_dim": built["dim_patient"],
             "raw.hospital_visits": w.raw("hospital_visits"),
-            "staging.hospital_visits": w.stg("hospital_visits"),
-            "analytics.hospital_visit_fact": w.fact_hospital_visit(),
+            "staging.hospital_visits": staged["hospital_visits"],
+            "analytics.hospital_visit_fact": built["fact_hospital_visit"],
             "raw.prescriptions": w.raw("prescriptions"),
-            "staging.prescriptions": w.stg("prescriptions"),
-            "analytics.prescription_fact": w.fact_prescription(),
+            "staging.prescriptions": staged["prescriptions"],
+            "analytics.prescription_fact": built["fact_prescription"],
         }
     )
 
