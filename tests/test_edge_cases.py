@@ -179,7 +179,9 @@ def test_billing_and_procedure_means_differ_on_null_charges(spark):
         "visit_id bigint, insurance_provider string, procedure_id bigint, procedure_charge decimal(12,2), "
         "billing_amount decimal(12,2)",
     )
-    procs = spark.createDataFrame([(1, "P", "Cat")], "procedure_id bigint, procedure_name string, medical_category string")
+    procs = spark.createDataFrame(
+        [(1, "P", "Cat")], "procedure_id bigint, procedure_name string, medical_category string"
+    )
     assert reports.billing_by_insurer(facts).first().avg_billed_per_visit == Decimal("50.00")
     r = reports.revenue_by_procedure_category(facts, procs).first()
     assert (r.procedure_count, r.total_revenue, r.avg_charge) == (2, Decimal("100.00"), Decimal("100.00"))

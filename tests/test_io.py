@@ -46,11 +46,10 @@ def test_failed_load_leaves_previous_layer(spark):
     before = published_locations(spark, raw_root)
     # A visit file with a date that does not parse (made up for the test).
     bad = os.path.join(work, "bad")
-    for name in RAW_TABLES:
-        os.symlink(os.path.join(src, name), os.path.join(bad, name)) if os.path.isdir(bad) else (
-            os.makedirs(bad), os.symlink(os.path.join(src, name), os.path.join(bad, name)))
-    os.unlink(os.path.join(bad, "hospital_visits"))
     os.makedirs(os.path.join(bad, "hospital_visits"))
+    for name in RAW_TABLES:
+        if name != "hospital_visits":
+            os.symlink(os.path.join(src, name), os.path.join(bad, name))
     with open(os.path.join(bad, "hospital_visits", "part-0.csv"), "w") as f:
         f.write("visit_id,admission_date,discharge_date,patient_id,doctor_id,hospital_id,insurance_provider_id,"
                 "room_no,admission_type,procedure_id,diagnosis\n1,2024-13-45,,1,1,1,1,101,E,1,x\n")

@@ -29,7 +29,8 @@ def _clean_source(spark, folder: str) -> str:
             raw[name] = raw[name].where(F.col(c).isNull() | (F.char_length(F.btrim(c, F.lit(" "))) <= width))
     raw["patients"] = raw["patients"].where(F.upper(F.btrim("sex", F.lit(" "))).isin("M", "F"))
     lo, hi = dt.date(2010, 1, 1), dt.date(2029, 12, 31)
-    for name, cols in (("hospital_visits", ("admission_date", "discharge_date")), ("prescriptions", ("prescribed_date",))):
+    dated = (("hospital_visits", ("admission_date", "discharge_date")), ("prescriptions", ("prescribed_date",)))
+    for name, cols in dated:
         for c in cols:
             raw[name] = raw[name].where(F.col(c).isNull() | F.col(c).between(lo, hi))
     order = ["cities", "addresses", "hospitals", "doctors", "patient_insurance", "prescriptions", "hospital_visits"]

@@ -124,7 +124,9 @@ def readmissions_within_30_days(visits: DataFrame, window_days: int = READMISSIO
     )
 
 
-def readmission_rate_by_hospital(visits: DataFrame, facts: DataFrame, window_days: int = READMISSION_WINDOW_DAYS) -> DataFrame:
+def readmission_rate_by_hospital(
+    visits: DataFrame, facts: DataFrame, window_days: int = READMISSION_WINDOW_DAYS
+) -> DataFrame:
     """Share of each hospital's index discharges followed by a readmission within `window_days`.
 
     Index discharges are the visits eligible for the readmission scan (known
@@ -196,7 +198,10 @@ def medication_spend_by_month(rx: DataFrame, medications: DataFrame) -> DataFram
     return (
         per_med.join(m, per_med["medication_id"] == m["_m_id"], "left")
         .groupBy("_ym", "category")
-        .agg(F.sum("_n").cast("bigint").alias("prescriptions"), F.sum("_cost").cast("decimal(22,2)").alias("total_cost"))
+        .agg(
+            F.sum("_n").cast("bigint").alias("prescriptions"),
+            F.sum("_cost").cast("decimal(22,2)").alias("total_cost"),
+        )
         .select(
             F.floor(F.col("_ym") / 100).cast("int").alias("year"),
             (F.col("_ym") % 100).cast("int").alias("month"),

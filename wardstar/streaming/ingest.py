@@ -163,7 +163,10 @@ class EventIngest:
                     "quarantine": (rejected, f"{self.tables.quarantine}/{folder}"),
                     "consumed": (events.consumed_counts(valid), f"{self.tables.partials('consumed')}/{folder}"),
                     "hourly": (events.hourly_counts(new_rows), f"{self.tables.partials('hourly')}/{folder}"),
-                    "latest_vitals": (events.latest_vitals(vitals), f"{self.tables.partials('latest_vitals')}/{folder}"),
+                    "latest_vitals": (
+                        events.latest_vitals(vitals),
+                        f"{self.tables.partials('latest_vitals')}/{folder}",
+                    ),
                     "vitals_hourly": (_vitals_partial(vitals), f"{self.tables.partials('vitals_hourly')}/{folder}"),
                 },
                 mode="overwrite",
@@ -264,7 +267,9 @@ def _merge(name: str, parts: DataFrame) -> DataFrame:
 
 
 def _coverage(spark: SparkSession, tables: EventTables, name: str) -> DataFrame:
-    return _read_or_empty(spark, f"{tables.partials(name)}_snapshots", "snapshot string, covered string, made_at double")
+    return _read_or_empty(
+        spark, f"{tables.partials(name)}_snapshots", "snapshot string, covered string, made_at double"
+    )
 
 
 def _visible_partials(spark: SparkSession, tables: EventTables, name: str) -> tuple[DataFrame, DataFrame]:
