@@ -390,6 +390,12 @@ def abnormal_labs_during_stay_by_hospital(spark: SparkSession, source_dir: str)
     )
 
 
+def events_during_stay_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored events per type that fall within a stay of the patient, per hospital name."""
+    w = Warehouse(spark, source_dir)
+    return events.events_during_stay_by_type(w.stored_events(), w.stg("hospital_visits"), w.fact_hospital_visit())
+
+
 def approx_distinct_event_patients_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return events.distinct_patients_by_day(Warehouse(spark, source_dir).stored_events())
 

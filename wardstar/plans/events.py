@@ -227,19 +227,45 @@ def lab_flag_mismatches(labs: DataFrame) -> DataFrame:
     )
 
 
-def labs_during_stay(labs: DataFrame, visits: DataFrame) -> DataFrame:
-    """Lab results whose UTC date falls within a visit of the same patient.
-
-    Visits are expanded to their days in house and joined on (patient, day),
-    so a patient with many results is spread over the days of the year.
-    """
-    days = stay_days(
+def _stay_days(visits: DataFrame) -> DataFrame:
+    return stay_days(
         visits.where(F.col("patient_id").isNotNull()).select("visit_id", "patient_id", "admission_date",
                                                               "discharge_date"),
         "admission_date",
         "discharge_date",
         "_day",
     ).select("visit_id", F.col("patient_id").alias("_pid"), "_day")
+
+
+def events_during_stay_by_type(stored: DataFrame, visits: DataFrame, facts: DataFrame) -> DataFrame:
+    """Stored events of every type whose UTC date falls within a stay of the same patient,
+    counted per (hospital name of the stay, event_type); an event in overlapping stays counts
+    once per stay. Events are reduced per (patient, day, type) before the stay join.
+    """
+    per_day = (
+        stored.where(F.col("patient_id").isNotNull())
+        .groupBy("patient_id", utc_date("event_time").alias("_day"), "event_type")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    days = _stay_days(visits)
+    matched = per_day.join(days, (per_day["patient_id"] == days["_pid"]) & (per_day["_day"] == days["_day"]))
+    hosp = facts.select(F.col("visit_id").alias("_v"), "hospital")
+    return (
+        matched.groupBy("visit_id", "event_type")
+        .agg(F.sum("_n").alias("_n"))
+        .join(hosp, F.col("visit_id") == F.col("_v"), "inner")
+        .groupBy("hospital", "event_type")
+        .agg(F.sum("_n").cast("bigint").alias("events"))
+    )
+
+
+def labs_during_stay(labs: DataFrame, visits: DataFrame) -> DataFrame:
+    """Lab results whose UTC date falls within a visit of the same patient.
+
+    Visits are expanded to their days in house and joined on (patient, day),
+    so a patient with many results is spread over the days of the year.
+    """
+    days = _stay_days(visits)
     l = labs.where(F.col("patient_id").isNotNull()).withColumn("_day", utc_date("event_time"))
     return l.join(days, (l["patient_id"] == days["_pid"]) & (l["_day"] == days["_day"]), "inner").select(
         "visit_id", "event_id", "patient_id", "event_time", "test_name", "result_value", "abnormal_flag"
