@@ -163,6 +163,23 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     return docs.select(names).mapInArrow(encoded, f"{fields}, ids array<int>, ends array<int>")
 
 
+def decode(docs: DataFrame, model_file: str) -> DataFrame:
+    """Sets the column text of `docs` to what its ids (array of int; NULL counts as empty) decode to."""
+    with open(model_file, "rb") as file:
+        model = file.read()
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                rows = batch.slice(at, 500)
+                texts = [processor.decode(ids.as_py() or []) for ids in rows["ids"]]
+                yield rows.set_column(rows.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+
+    docs = docs if "text" in docs.columns else docs.withColumn("text", F.lit(""))
+    return docs.mapInArrow(decoded, docs.schema)
+
+
 def _lists(rows: list[np.ndarray]) -> pa.ListArray:
     offsets = np.append(0, np.cumsum([len(x) for x in rows])).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows) if rows else [], pa.int32()))

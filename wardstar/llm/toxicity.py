@@ -99,7 +99,7 @@ def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([found.astype("<i4").tobytes()]), pa.array([label.as_py()], pa.int32())], ["features", "toxic"])
 
 
-def learn(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> Classifier:
+def learn(docs: DataFrame, labels: DataFrame, per_class: int = 1750) -> Classifier:
     """Fits to about `per_class` labelled documents of each class, picked by the hash of their doc_id.
 
     `docs` has doc_id and text, `labels` doc_id and toxic (0 or 1; other rows are
@@ -113,8 +113,8 @@ def learn(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> Classifi
     chosen = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30) < share).select("doc_id", "toxic")
     # As many rows as the sample, whatever the size of the corpus.
     rows = docs.select("doc_id", F.col("text").cast("binary")).join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int"))
-    found = rows.mapInArrow(_distinct, "features binary, toxic int").collect()
-    found = sorted((bytes(row["features"]), row["toxic"]) for row in found)
+    found = rows.mapInArrow(_distinct, "features binary, toxic int").toArrow()
+    found = sorted(zip(found["features"].to_pylist(), found["toxic"].to_pylist(), strict=True))
     return fit([np.frombuffer(x, "<i4") for x, _ in found], np.array([y for _, y in found], np.int64), counts[1] / sum(counts.values()))
 
 
