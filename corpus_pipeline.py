@@ -40,7 +40,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def as_pieces(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Encodes every text; `text` is what the ids decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
-    return pieces.decode(pieces.encode(docs, model), model)
+    return pieces.encode(docs, model, decoded=True)
 
 
 STAGES = [

@@ -141,11 +141,12 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
         yield rows, pc.fill_null(rows["text"], "").to_pylist()
 
 
-def encode(docs: DataFrame, model_file: str) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, decoded: bool = False) -> DataFrame:
     """Adds to `docs` the columns ids and ends: a text's pieces, and where each ends in its UTF-8 bytes.
 
     The ids are those of the sentencepiece library without begin and end ids. NULL
-    and empty texts have no pieces. Columns named ids or ends are replaced.
+    and empty texts have no pieces. Columns named ids or ends are replaced. With
+    `decoded`, the column text becomes what the ids decode to, in the same pass.
     """
     with open(model_file, "rb") as file:
         model = file.read()
@@ -157,6 +158,9 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
             for rows, texts in _texts(batch):
                 ids = encoder.ids(texts)
                 ends = [encoder.ends(text, x) for text, x in zip(texts, ids, strict=True)]
+                if decoded:
+                    back = pa.array([encoder.processor.decode(x.tolist()) for x in ids], pa.string())
+                    rows = rows.set_column(names.index("text"), "text", back)
                 yield pa.RecordBatch.from_arrays([*rows.columns, _lists(ids), _lists(ends)], [*names, "ids", "ends"])
 
     fields = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in names)
