@@ -32,6 +32,8 @@ BLOCK = 4_096
 COPIES, BORDER = 4, 1.03
 #: A query reads at most so many lists, whose centroids are at most so much farther than its nearest.
 READ, REACH = 512, 1.18
+#: Lists that a query reads however far they are.
+LEAST = 6
 _LINKS, _STEP = 16, 16
 
 
@@ -49,10 +51,10 @@ class Centroids:
         dots = np.einsum("nd,ncd->nc", x, self.points[ids])
         return np.sqrt(np.maximum(0, (x**2).sum(axis=1)[:, None] + self.squares[ids] - 2 * dots))
 
-    def near(self, x: np.ndarray, most: int, ratio: float) -> list[np.ndarray]:
+    def near(self, x: np.ndarray, most: int, ratio: float, least: int = 1) -> list[np.ndarray]:
         """For each row, up to `most` centroids at most `ratio` times as far as the nearest, nearest first.
 
-        From a few centroids spread over the graph, the nearest not yet followed are
+        The `least` nearest are taken at any distance. From a few centroids spread over the graph, the nearest not yet followed are
         followed to their neighbours until all within the ratio have been.
         """
         ids = np.tile(self.doors, (len(x), 1))
@@ -60,10 +62,11 @@ class Centroids:
         while True:
             order = np.argsort(far, axis=1, kind="stable")[:, : max(most, _STEP)]
             ids, far, followed = (np.take_along_axis(a, order, 1) for a in (ids, far, followed))
-            left = ~followed & (far <= ratio * far[:, :1])
+            close = np.isfinite(far) & ((far <= ratio * far[:, :1]) | (np.arange(far.shape[1]) < least))
+            left = ~followed & close
             if not left.any():
                 keep = np.arange(ids.shape[1]) < most
-                return [row[ok & keep] for row, ok in zip(ids, far <= ratio * far[:, :1], strict=True)]
+                return [row[ok & keep] for row, ok in zip(ids, close, strict=True)]
             step = np.argsort(~left, axis=1, kind="stable")[:, :_STEP]
             taken = np.take_along_axis(left, step, 1)
             new = np.where(taken[:, :, None], self.links[np.take_along_axis(ids, step, 1)], ids[:, :1, None]).reshape(len(x), -1)
@@ -102,13 +105,13 @@ def _level(vectors: np.ndarray, longest: float | None) -> np.ndarray:
 
 
 def _listed(centroids: Centroids, longest: float | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    most, ratio = (READ, REACH) if longest is None else (COPIES, BORDER)
+    reach = (READ, REACH, LEAST) if longest is None else (COPIES, BORDER)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, len(batch), 256):
                 rows = batch.slice(k, 256)
-                lists = centroids.near(_level(_matrix(rows["embedding"], np.float64), longest), most, ratio)
+                lists = centroids.near(_level(_matrix(rows["embedding"], np.float64), longest), *reach)
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array([x.tolist() for x in lists], pa.list_(pa.int32()))], ["vec_id", "embedding", "lists"])
 
     return listed

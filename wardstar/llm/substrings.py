@@ -142,7 +142,7 @@ def _search(length: int, before: int, min_words: int, buckets: int) -> Callable[
     """Sends the hashes at one length of a batch's windows that were shared at the length before."""
 
     def sent(docs: pa.Table, shared: np.ndarray | None) -> pa.Table:
-        batch = docs["batch"][0].as_py()
+        batch = docs["__batch"][0].as_py()
         words = Words(docs, min_words)
         if shared is not None:
             hashes, _, several, place = _local_firsts(words, before)
@@ -204,19 +204,19 @@ def remove_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
     names = [name for name in docs.columns if name not in ("n_words", "n_removed")]
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     batches = max(8, math.ceil(size / BATCH_BYTES))
-    batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)).cast("int").alias("batch")
+    batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)).cast("int").alias("__batch")
     docs = docs.select(*names, batch)
     shared, before = None, 0
     for length in lengths(min_words):
         search = _search(length, before, min_words, batches)
         if shared is None:
-            sent = docs.groupBy("batch").applyInArrow(search, _SENT)
+            sent = docs.groupBy("__batch").applyInArrow(search, _SENT)
         else:
-            sent = docs.groupBy("batch").cogroup(shared.groupBy("batch")).applyInArrow(search, _SENT)
+            sent = docs.groupBy("__batch").cogroup(shared.groupBy("batch")).applyInArrow(search, _SENT)
         shared, before = sent.groupBy("bucket").applyInArrow(_meet, _SENT), length
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "batch")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "__batch")
     removal = _removal(min_words, names)
-    return docs.groupBy("batch").cogroup(shared.groupBy("batch")).applyInArrow(removal, f"{fields}, n_words long, n_removed long")
+    return docs.groupBy("__batch").cogroup(shared.groupBy("batch")).applyInArrow(removal, f"{fields}, n_words long, n_removed long")
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
