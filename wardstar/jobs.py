@@ -409,8 +409,9 @@ def top_event_patients(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, source_dir: str, job: str) -> ingest.EventTables:
     root = job_dir(spark, job)
+    # As a pattern, the path takes a topic that is one file as well as a folder of files.
     tables = ingest.EventTables(f"{root}/tables")
-    stream = ingest.file_message_stream(spark, source_dir.rstrip("/"), glob="patient_event_messages.parquet")
+    stream = ingest.file_message_stream(spark, f"{source_dir.rstrip('/')}/patient_event_messages.parque[t]")
     ingest.drain(stream, tables, f"{root}/checkpoint")
     return tables
 

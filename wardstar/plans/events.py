@@ -53,7 +53,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     df = messages.select(*messages.columns, F.explode(F.array(env)).alias("_env"))
     raw_time = F.col("_env.event_time")
     event_time = F.when(raw_time.rlike(_ISO_WITH_OFFSET), F.try_to_timestamp(raw_time))
-    is_object = F.col("value").isNotNull() & (
+    is_object = F.coalesce(F.col("value").rlike(r"(?s)^\s*\{.*\}\s*$"), F.lit(False)) & (
         F.col("_env._corrupt").isNull() | F.json_object_keys("value").isNotNull()
     )
     complete = (
@@ -132,7 +132,7 @@ def duplicate_deliveries(valid: DataFrame) -> DataFrame:
     Payloads are compared as JSON values: each is re-encoded from its parsed
     form, which orders keys and drops spacing.
     """
-    canonical = F.to_json(F.try_parse_json("payload"))
+    canonical = F.coalesce(F.to_json(F.try_parse_json("payload")), F.col("payload"))  # an object that repeats a key
     return (
         valid.groupBy("event_id")
         .agg(

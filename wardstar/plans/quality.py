@@ -217,7 +217,10 @@ def quality_suite(models: Mapping[str, DataFrame]) -> DataFrame:
     share one aggregate and all relationship tests one anti join.
     """
     split = F.split(F.col("test"), "/")
-    profiles = key_profiles([KeyCheck(f"{m}/{c}", models[m], c) for m, c in KEY_TESTS])
+    spark = models[KEY_TESTS[0][0]].sparkSession
+    key_names = spark.createDataFrame([(f"{m}/{c}",) for m, c in KEY_TESTS], "test string")
+    # An empty table has no profile, and its tests pass.
+    profiles = key_names.join(key_profiles([KeyCheck(f"{m}/{c}", models[m], c) for m, c in KEY_TESTS]), "test", "left")
     parts = [
         profiles.select(split[0].alias("model"), split[1].alias("column_name"), F.lit(t).alias("test_type"),
                         F.col(c).alias("failures"))
@@ -228,7 +231,7 @@ def quality_suite(models: Mapping[str, DataFrame]) -> DataFrame:
         for child, col, parent, key in RELATIONSHIP_TESTS
     ]
     failing = orphans(rel_checks).groupBy("test").agg(F.sum("row_count").alias("failures"))
-    rel_names = models[KEY_TESTS[0][0]].sparkSession.createDataFrame(
+    rel_names = spark.createDataFrame(
         [(f"{c}/{col}",) for c, col, _, _ in RELATIONSHIP_TESTS], "test string"
     )
     parts.append(

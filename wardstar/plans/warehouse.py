@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardstar.plans import marts
 from wardstar.plans.quality import contract_violations, layer_row_counts, quality_suite
 from wardstar.plans.staging import Staging
-from wardstar.sources.extracts import read_csv_extract, read_extract, write_csv_extract
+from wardstar.sources.extracts import extract_path, read_csv_extract, read_extract, write_csv_extract
 from wardstar.sources.layers import new_run_dir, publish, published_locations, write_tables
 from wardstar.sources.schemas import RAW_TABLES, STAGED_TABLES
 
@@ -56,6 +56,10 @@ def load_raw_layer(
     run = new_run_dir(raw_root)
     names = tables or list(RAW_TABLES)
     try:
+        for name in names if fmt == "parquet" else []:
+            lost = set(read_extract(spark, source, name).columns) - set(spark.read.parquet(extract_path(source, name)).columns)
+            if lost:
+                raise ValueError(f"{name} lacks the columns {sorted(lost)}")
         written = write_tables({name: (read_extract(spark, source, name, fmt), f"{run}/{name}") for name in names})
     except Exception as err:
         raise LoadFailed(f"raw load failed; previous raw layer left in place: {err}") from err

@@ -10,7 +10,6 @@ in place, and a rerun on the same inputs publishes identical contents.
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
@@ -23,16 +22,13 @@ _PUBLISH_LOG = "_published"
 def work_root(spark: SparkSession) -> str:
     """Shared folder for job output: the session's `spark.checkpoint.dir`.
 
-    When the session names none (a local test session), a fresh temporary
-    folder is created and set as the checkpoint directory.
+    Raises ValueError when the session names none.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="wardstar-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 

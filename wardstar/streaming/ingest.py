@@ -280,6 +280,10 @@ def _visible_partials(spark: SparkSession, tables: EventTables, name: str) -> tu
     """
     parts = _read_or_empty(spark, tables.partials(name), PARTIAL_DDL[name])
     cov = _coverage(spark, tables, name)
+    # A snapshot counts only once the list of what it covers is written.
+    whole = F.col(BATCH_COLUMN).startswith("snapshot-")
+    finished = cov.select(F.col("snapshot").alias(BATCH_COLUMN)).distinct()
+    parts = parts.where(~whole).unionByName(parts.where(whole).join(finished, BATCH_COLUMN, "left_semi").select(parts.columns))
     latest = cov.agg(F.max_by("snapshot", "made_at").alias("snapshot"))
     covered = cov.join(latest, "snapshot", "left_semi").select(F.col("covered").alias(BATCH_COLUMN))
     return parts, parts.join(covered, BATCH_COLUMN, "left_anti")
