@@ -23,14 +23,10 @@ def test_csv_export_loads_back_without_loss(spark):
     exports = warehouse.published_exports(work, spark)
     assert set(exports) == set(RAW_TABLES)
     assert all("/raw/" in loc for loc in exports.values())
-    # The loader reads `<folder>/<table>` for CSV: point it at a folder of links to the current exports.
-    flat = os.path.join(work, "current")
-    os.makedirs(flat)
-    for name, loc in exports.items():
-        os.symlink(loc.replace("file:", ""), os.path.join(flat, name))
-    loaded = warehouse.load_raw_layer(spark, flat, os.path.join(work, "raw"), fmt="csv")
+    warehouse.export_raw_extracts(spark, w.raw_tables(), work)  # replaces the first export
+    loaded = warehouse.load_raw_layer(spark, f"{work}/raw", os.path.join(work, "loaded"), fmt="csv")
     assert {r.table_name: r.row_count for r in loaded.collect()} == counts
-    back = warehouse.published_raw(spark, os.path.join(work, "raw"))
+    back = warehouse.published_raw(spark, os.path.join(work, "loaded"))
     for name in RAW_TABLES:
         assert multiset(rows_of_spark(back[name])) == multiset(rows_of_spark(w.raw(name))), name
 

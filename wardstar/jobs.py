@@ -9,16 +9,24 @@ event stream) write under a fresh folder of the session's shared
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.plans import analytics, events, lake, marts, quality, reports, warehouse
+from wardstar.plans import analytics, events, histories, lake, marts, quality, reports, warehouse
 from wardstar.plans.model import Warehouse
 from wardstar.sources.extracts import read_messages
 from wardstar.sources.layers import job_dir, published_locations, write_tables
 from wardstar.sources.layers import publish as publish_layer
 from wardstar.streaming import ingest, publish
 
+
+def _without_diagnoses(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse for jobs that make no use of a visit's free text, which is then not read."""
+    return Warehouse(spark, source_dir, unread={"hospital_visits": ["diagnosis"]})
+
+
 # ---------------------------------------------------------------- staging
 
 
@@ -82,8 +90,9 @@ def dim_doctor(spark: SparkSession, source_dir: str) -> DataFrame:
     return Warehouse(spark, source_dir).dim_doctor()
 
 
-def dim_patient(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse(spark, source_dir).dim_patient()
+def dim_patient(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Patients with their age on `as_of` (today if None)."""
+    return Warehouse(spark, source_dir, as_of=as_of).dim_patient()
 
 
 def dim_patient_calendar_age(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,11 +111,11 @@ def fact_hospital_visit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def avg_stay_by_hospital(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.avg_stay_by_hospital(Warehouse(spark, source_dir).fact_hospital_visit())
+    return reports.avg_stay_by_hospital(_without_diagnoses(spark, source_dir).fact_hospital_visit())
 
 
 def billing_by_insurer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.billing_by_insurer(Warehouse(spark, source_dir).fact_hospital_visit())
+    return reports.billing_by_insurer(_without_diagnoses(spark, source_dir).fact_hospital_visit())
 
 
 def top_medications(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,22 +129,22 @@ def diagnoses_by_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _without_diagnoses(spark, source_dir)
     return reports.monthly_admissions(w.fact_hospital_visit(), w.dim_date())
 
 
 def top_doctors(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _without_diagnoses(spark, source_dir)
     return reports.top_doctors(w.fact_hospital_visit(), w.dim_doctor())
 
 
 def repeat_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _without_diagnoses(spark, source_dir)
     return reports.repeat_patients(w.fact_hospital_visit(), w.dim_patient())
 
 
 def revenue_by_procedure_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _without_diagnoses(spark, source_dir)
     return reports.revenue_by_procedure_category(w.fact_hospital_visit(), w.dim_procedure())
 
 
@@ -145,7 +154,7 @@ def refill_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarterly_billing(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _without_diagnoses(spark, source_dir)
     return reports.quarterly_billing(w.fact_hospital_visit(), w.dim_date())
 
 
@@ -153,24 +162,24 @@ def quarterly_billing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def patient_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _without_diagnoses(spark, source_dir)
     return analytics.patient_activity_summary(
-        w.stg("patients"), w.fact_hospital_visit(), w.fact_prescription(), w.stored_events()
+        w.stg("patients"), w.fact_hospital_visit(), w.fact_prescription(), w.stored_events(payload=False)
     )
 
 
 def readmissions_within_30_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.readmissions_within_30_days(Warehouse(spark, source_dir).stg("hospital_visits"))
+    return analytics.readmissions_within_30_days(_without_diagnoses(spark, source_dir).stg("hospital_visits"))
 
 
 def readmission_rate_by_hospital(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each hospital's discharges followed by a readmission within 30 days."""
-    w = Warehouse(spark, source_dir)
-    return analytics.readmission_rate_by_hospital(w.stg("hospital_visits"), w.fact_hospital_visit())
+    w = _without_diagnoses(spark, source_dir)
+    return analytics.readmission_rate_by_hospital(w.fact_hospital_visit())
 
 
 def doctor_monthly_workload(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _without_diagnoses(spark, source_dir)
     return analytics.doctor_monthly_workload(w.fact_hospital_visit(), w.fact_prescription())
 
 
@@ -189,15 +198,43 @@ def prescription_cost_by_specialty(spark: SparkSession, source_dir: str) -> Data
 
 
 def daily_census_by_hospital(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.daily_census_by_hospital(Warehouse(spark, source_dir).fact_hospital_visit())
+    return analytics.daily_census_by_hospital(_without_diagnoses(spark, source_dir).fact_hospital_visit())
 
 
 def approx_unique_patients_by_doctor(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.approx_unique_patients_by_doctor(Warehouse(spark, source_dir).stg("hospital_visits"))
+    return analytics.approx_unique_patients_by_doctor(_without_diagnoses(spark, source_dir).stg("hospital_visits"))
 
 
 def length_of_stay_quantiles_by_hospital(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.length_of_stay_quantiles_by_hospital(Warehouse(spark, source_dir).fact_hospital_visit())
+    return analytics.length_of_stay_quantiles_by_hospital(_without_diagnoses(spark, source_dir).fact_hospital_visit())
+
+
+def bed_occupancy_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean census and bed occupancy per hospital and month; bed counts come from `hospital_beds.parquet`."""
+    w = _without_diagnoses(spark, source_dir)
+    beds = spark.read.schema("hospital_id bigint, bed_count int").parquet(f"{source_dir}/hospital_beds.parquet")
+    census = analytics.daily_census_by_hospital(w.fact_hospital_visit())
+    return analytics.bed_occupancy_by_month(census, w.stg("hospitals"), beds)
+
+
+def visits_without_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _without_diagnoses(spark, source_dir)
+    return analytics.visits_without_coverage(w.stg("hospital_visits"), w.stg("patient_insurance"), w.stg("procedures"))
+
+
+def inpatient_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return histories.inpatient_episodes(_without_diagnoses(spark, source_dir).stg("hospital_visits"))
+
+
+def patient_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Warehouse(spark, source_dir)
+    return histories.patient_timeline(
+        w.stg("hospital_visits"), w.stg("prescriptions"), w.stg("medications"), w.stored_events(payload=False)
+    )
+
+
+def abnormal_lab_followups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return histories.abnormal_lab_followups(Warehouse(spark, source_dir).typed_events("lab_result"))
 
 
 # ---------------------------------------------------------------- quality
@@ -265,14 +302,22 @@ def raw_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.layer_row_counts({f"raw.{t}": loaded[t] for t in ("patients", "hospital_visits", "prescriptions")})
 
 
-def data_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 60 declared tests over staging and marts, built and written first."""
+def data_quality_suite(spark: SparkSession, source_dir: str, raise_on_failure: bool = False) -> DataFrame:
+    """The 60 declared tests over staging and marts, built and written first.
+
+    With `raise_on_failure`, a failed test raises DataTestsFailed, so that a scheduled run stops there.
+    """
     w = Warehouse(spark, source_dir)
     root = job_dir(spark, "data_quality_suite")
     staged, built, _, _ = warehouse.build_layers(spark, w.raw_tables(), root)
     models = {f"stg_{n}": df for n, df in staged.items()}
     models.update(built)
-    return quality.quality_suite(models)
+    written = write_tables({"tests": (quality.quality_suite(models), f"{root}/tests")})
+    tests = spark.read.parquet(written["tests"])
+    failed = tests.where("NOT passed").count() if raise_on_failure else 0
+    if failed:
+        raise warehouse.DataTestsFailed(f"{failed} data tests failed (results in {written['tests']})")
+    return tests
 
 
 # ---------------------------------------------------------------- jobs with outputs
@@ -287,15 +332,25 @@ def export_raw_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.export_raw_extracts(spark, w.raw_tables(), job_dir(spark, "export_raw_extracts"))
 
 
+def publish_catalog(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Staging as views and the star schema as tables of the catalog, for analysts to query by name."""
+    return warehouse.publish_catalog(
+        spark, Warehouse(spark, source_dir).raw_tables(), job_dir(spark, "publish_catalog"), as_of
+    )
+
+
 def _derby_url(root: str) -> str:
     return f"jdbc:derby:{root}/summary_db;create=true"
 
 
-def refresh_lake(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Enriched visits partitioned by month, and the summary written to an embedded relational database."""
+def refresh_lake(spark: SparkSession, source_dir: str, jdbc_url: str | None = None) -> DataFrame:
+    """Enriched visits partitioned by month, and their summary in a relational database.
+
+    Without `jdbc_url` that is an embedded database, which only a local session can use.
+    """
     root = job_dir(spark, "refresh_lake")
     w = Warehouse(spark, source_dir)
-    return lake.refresh_lake(spark, w.raw_tables(), f"{root}/lake", _derby_url(root))
+    return lake.refresh_lake(spark, w.raw_tables(), f"{root}/lake", jdbc_url or _derby_url(root))
 
 
 def visits_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -309,11 +364,13 @@ def monthly_hospital_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.monthly_hospital_summary(visits_enriched(spark, source_dir))
 
 
-def lake_month_visits(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the lake, then read back its most recent admission month (partition-pruned)."""
+def lake_month_visits(spark: SparkSession, source_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """Build the lake, then read back one admission month, the most recent if none is given (partition-pruned)."""
     root = job_dir(spark, "lake_month_visits")
     w = Warehouse(spark, source_dir)
     lake.refresh_lake(spark, w.raw_tables(), f"{root}/lake")
+    if year is not None and month is not None:
+        return lake.read_lake_month(spark, f"{root}/lake", year, month)
     location = published_locations(spark, f"{root}/lake")["visits_enriched"]
     latest = (
         spark.read.parquet(location)
@@ -341,7 +398,7 @@ def decode_patient_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stored_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return events.stored_counts(Warehouse(spark, source_dir).stored_events())
+    return events.stored_counts(Warehouse(spark, source_dir).stored_events(payload=False))
 
 
 def admission_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -360,13 +417,13 @@ def duplicate_event_deliveries(spark: SparkSession, source_dir: str) -> DataFram
     return events.duplicate_deliveries(Warehouse(spark, source_dir).valid_events())
 
 
-def event_lateness_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return events.lateness_stats(Warehouse(spark, source_dir).stored_events())
+def event_lateness_stats(spark: SparkSession, source_dir: str, threshold_s: float = 3600.0) -> DataFrame:
+    return events.lateness_stats(Warehouse(spark, source_dir).stored_events(payload=False), threshold_s)
 
 
 def events_for_unknown_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
-    return events.events_for_unknown_patients(w.stored_events(), w.stg("patients"))
+    return events.events_for_unknown_patients(w.stored_events(payload=False), w.stg("patients"))
 
 
 def abnormal_lab_rate_by_test(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -378,30 +435,30 @@ def lab_flag_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lab_results_during_stay(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = Warehouse(spark, source_dir)
+    w = _without_diagnoses(spark, source_dir)
     return events.labs_during_stay(w.typed_events("lab_result"), w.stg("hospital_visits"))
 
 
 def abnormal_labs_during_stay_by_hospital(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lab results taken during stays, and the abnormal share, per hospital name."""
-    w = Warehouse(spark, source_dir)
+    w = _without_diagnoses(spark, source_dir)
     return events.abnormal_labs_during_stay_by_hospital(
-        w.typed_events("lab_result"), w.stg("hospital_visits"), w.fact_hospital_visit()
+        w.typed_events("lab_result"), w.fact_hospital_visit()
     )
 
 
 def events_during_stay_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored events per type that fall within a stay of the patient, per hospital name."""
-    w = Warehouse(spark, source_dir)
-    return events.events_during_stay_by_type(w.stored_events(), w.stg("hospital_visits"), w.fact_hospital_visit())
+    w = _without_diagnoses(spark, source_dir)
+    return events.events_during_stay_by_type(w.stored_events(payload=False), w.fact_hospital_visit())
 
 
 def approx_distinct_event_patients_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return events.distinct_patients_by_day(Warehouse(spark, source_dir).stored_events())
+    return events.distinct_patients_by_day(Warehouse(spark, source_dir).stored_events(payload=False))
 
 
 def top_event_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    return events.top_patients(Warehouse(spark, source_dir).stored_events())
+    return events.top_patients(Warehouse(spark, source_dir).stored_events(payload=False))
 
 
 # ---------------------------------------------------------------- events (stream)

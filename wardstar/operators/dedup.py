@@ -1,8 +1,9 @@
 """One row per key.
 
 Staging keeps one whole row per key. The survivor is the smallest row in
-column order (NULLs first), which makes reruns deterministic without a sort
-of the whole table: the choice is an aggregate, so every map task first
+column order (NULLs first), which makes reruns deterministic. Leaving out the
+last columns of a table therefore leaves the same values in the others. The
+choice is an aggregate, so every map task first
 reduces its own rows to one per key before the shuffle. A key that holds a
 third of all rows (the NULL key, or a hot id) therefore moves one row per
 map task, not a third of the table into one reducer.

@@ -1,12 +1,8 @@
 """Approximate distinct counts that are exact for small groups.
 
-A HyperLogLog++ sketch per group keeps the shuffle to one small sketch per
-group and map task. Sketch estimates for small groups can be off by one, so
-groups whose estimate is under `exact_below` are recounted exactly over their
-own rows only (a semi join restricts the second pass to those groups). With a
-relative error of about 1%, a group of fewer than 100 distinct values never
-reaches an estimate of 200, so every such group is recounted, while large
-groups, which hold most of the rows, are not.
+A theta sketch of 2**14 entries per group keeps every value until it is full,
+so small groups are counted exactly and larger ones to about 1%. Sketches
+merge, so each map task sends one sketch per group, not the group's rows.
 """
 
 from __future__ import annotations
@@ -16,24 +12,8 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct_by_group(
-    df: DataFrame,
-    group: str,
-    value: str,
-    out: str,
-    rsd: float = 0.01,
-    exact_below: int = 200,
-    extra_aggs: list | None = None,
+    df: DataFrame, group: str, value: str, out: str, lg_entries: int = 14, extra_aggs: list | None = None
 ) -> DataFrame:
-    """Per group: approximate count of distinct non-NULL `value`, exact under `exact_below`."""
-    aggs = list(extra_aggs or []) + [F.approx_count_distinct(value, rsd).alias("_est")]
-    est = df.groupBy(group).agg(*aggs)
-    small = est.where(F.col("_est") < exact_below).select(group)
-    exact = (
-        df.join(small, group, "left_semi")
-        .groupBy(group)
-        .agg(F.count_distinct(value).alias("_exact"))
-    )
-    cols = [c for c in est.columns if c != "_est"]
-    return est.join(exact, group, "left").select(
-        *cols, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias(out)
-    )
+    """Per group: approximate count of distinct non-NULL `value`, exact below half of 2**lg_entries values."""
+    count = F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_entries))
+    return df.groupBy(group).agg(*(extra_aggs or []), F.coalesce(count, F.lit(0)).cast("bigint").alias(out))

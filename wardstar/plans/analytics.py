@@ -124,33 +124,33 @@ def readmissions_within_30_days(visits: DataFrame, window_days: int = READMISSIO
     )
 
 
-def readmission_rate_by_hospital(
-    visits: DataFrame, facts: DataFrame, window_days: int = READMISSION_WINDOW_DAYS
-) -> DataFrame:
-    """Share of each hospital's index discharges followed by a readmission within `window_days`.
+def readmission_rate_by_hospital(facts: DataFrame, window_days: int = READMISSION_WINDOW_DAYS) -> DataFrame:
+    """Share of each hospital's discharges followed by a readmission of the patient within `window_days`.
 
-    Index discharges are the visits eligible for the readmission scan (known
-    patient and dates, discharge not before admission), grouped by the
-    visit's hospital name (NULL is a group). A discharge counts as
-    readmitted when some later visit names it as its previous visit.
+    Counts visits with a known patient and dates, by the visit's hospital name (NULL is a group). A later
+    admission on the day of discharge counts, unless the stay itself began that day. As in
+    readmissions_within_30_days, a patient's timeline is scanned in blocks: every admission is also
+    copied to the block before its own, and the nearest one at or after each discharge decides.
     Columns: hospital, discharges, readmissions, readmission_pct (0-100, 1 place).
     """
-    readmitted = (
-        readmissions_within_30_days(visits, window_days)
-        .select(F.col("previous_visit_id").alias("visit_id"))
-        .distinct()
-        .withColumn("_readmitted", F.lit(1))
+    length = window_days + 1
+    admitted, left = epoch_day(key_to_date("admission_date")), epoch_day(key_to_date("discharge_date"))
+    stays = facts.where("patient_id IS NOT NULL").select("patient_id", "hospital", admitted.alias("_in"), left.alias("_out"))
+    stays = stays.where("_out >= _in")
+    block = F.floor(F.col("_t") / length)
+    discharges = stays.withColumn("_t", F.expr("IF(_out > _in, _out, _out + 1)")).select(
+        "patient_id", "hospital", "_t", "_out", F.lit(None).cast("int").alias("_next"), block.alias("_block")
     )
-    index = facts.where(
-        F.col("patient_id").isNotNull()
-        & F.col("admission_date").isNotNull()
-        & F.col("discharge_date").isNotNull()
-        & (F.col("discharge_date") >= F.col("admission_date"))
-    ).select("visit_id", "hospital")
+    admissions = stays.select("patient_id", F.col("_in").alias("_t")).distinct().select(
+        "patient_id", F.lit(None).cast("string").alias("hospital"), "_t", F.lit(None).cast("int").alias("_out"),
+        F.col("_t").alias("_next"), F.explode(F.array(block, block - 1)).alias("_block"),
+    )
+    back = Window.partitionBy("patient_id", "_block").orderBy(F.desc("_t"), F.desc_nulls_last("_next"))
+    nearest = F.min("_next").over(back.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    scanned = discharges.unionByName(admissions).withColumn("_nearest", nearest).where("_out IS NOT NULL")
     return (
-        index.join(readmitted, "visit_id", "left")
-        .groupBy("hospital")
-        .agg(F.count(F.lit(1)).alias("discharges"), F.count("_readmitted").alias("readmissions"))
+        scanned.groupBy("hospital")
+        .agg(F.count(F.lit(1)).alias("discharges"), F.count_if(F.col("_nearest") - F.col("_out") <= window_days).alias("readmissions"))
         .select(
             "hospital",
             "discharges",
@@ -251,6 +251,50 @@ def daily_census_by_hospital(visits: DataFrame) -> DataFrame:
     return occupancy_by_day(stays, "hospital", "_start", "_end", "census_date", "visits_in_house")
 
 
+def bed_occupancy_by_month(census: DataFrame, hospitals: DataFrame, beds: DataFrame) -> DataFrame:
+    """Mean daily census per hospital name and month, and the share of its beds that this fills.
+
+    Days with nobody in house count as 0. A hospital's capacity is its greatest known bed count;
+    hospitals of one name add up. Without a known capacity above 0 there is no occupancy.
+    """
+    capacity = beds.groupBy("hospital_id").agg(F.max("bed_count").alias("_beds"))
+    by_name = (
+        hospitals.where("hospital_name IS NOT NULL")
+        .join(capacity, "hospital_id")
+        .groupBy(F.col("hospital_name").alias("hospital"))
+        .agg(F.sum("_beds").cast("bigint").alias("beds"))
+    )
+    days = F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1))))
+    return (
+        census.groupBy("hospital", F.year("census_date").alias("year"), F.month("census_date").alias("month"))
+        .agg(F.sum("visits_in_house").alias("_sum"))
+        .withColumn("mean_census", F.col("_sum") / days)
+        .join(by_name, "hospital", "left")
+        .select("hospital", "year", "month", "mean_census", "beds",
+                F.when(F.col("beds") > 0, F.col("mean_census") / F.col("beds")).alias("occupancy"))
+    )
+
+
+def visits_without_coverage(visits: DataFrame, policies: DataFrame, procedures: DataFrame) -> DataFrame:
+    """Visits billed to an insurer with which the patient holds no policy, with the amount at stake.
+
+    Policies carry no dates, so one covers visits of any date.
+    """
+    pair = ["patient_id", "insurance_provider_id"]
+    held = policies.dropna(subset=pair).select(pair)
+    insured = held.select("patient_id").distinct().withColumn("_insured", F.lit(True))
+    charges = procedures.where("procedure_id IS NOT NULL").select("procedure_id", "procedure_charge")
+    return (
+        visits.dropna(subset=pair)
+        .join(held, pair, "left_anti")
+        .join(insured, "patient_id", "left")
+        .join(charges, "procedure_id", "left")
+        .select("visit_id", *pair, "admission_date",
+                F.coalesce("procedure_charge", F.lit(0)).cast("decimal(12,2)").alias("billing_amount"),
+                F.coalesce("_insured", F.lit(False)).alias("has_other_policy"))
+    )
+
+
 def approx_unique_patients_by_doctor(visits: DataFrame) -> DataFrame:
     """Visits (exact) and approximate distinct patients per doctor."""
     v = visits.where(F.col("doctor_id").isNotNull()).select("doctor_id", "patient_id")
@@ -283,6 +327,7 @@ def length_of_stay_quantiles_by_hospital(visits: DataFrame, accuracy: int = 1000
 
 __all__ = [
     "approx_unique_patients_by_doctor",
+    "bed_occupancy_by_month",
     "daily_census_by_hospital",
     "doctor_monthly_workload",
     "insurer_age_mix",
@@ -292,5 +337,6 @@ __all__ = [
     "prescription_cost_by_specialty",
     "readmission_rate_by_hospital",
     "readmissions_within_30_days",
+    "visits_without_coverage",
 ]
 

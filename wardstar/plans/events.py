@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from wardstar.functions import half_away_ratio, utc_date, utc_hour_start
 from wardstar.operators.dedup import earliest_row_per_key, latest_row_per_key
 from wardstar.operators.distinct import approx_distinct_by_group
-from wardstar.operators.intervals import stay_days
+from wardstar.operators.intervals import key_to_date, stay_days
 
-ENVELOPE_DDL = "event_id string, event_type string, patient_id bigint, event_time string, _corrupt string"
+# Text fields are parsed as variants, which keep the difference between "5" and 5.
+ENVELOPE_DDL = "event_id variant, event_type variant, patient_id bigint, event_time string"
 _ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 # Fields of each known event type, as carried in the payload.
@@ -39,6 +40,12 @@ EVENT_TYPE_FIELDS: dict[str, str] = {
 STORED_COLUMNS = ["event_id", "event_type", "patient_id", "event_time", "payload", "consumed_at"]
 
 
+def _text(value: str) -> Column:
+    """A JSON value that is text, else NULL."""
+    v = F.col(value)
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Parse the envelope of each message and classify it.
 
@@ -47,25 +54,26 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     or not a JSON object, 'missing_field' when a required field is absent,
     NULL or of the wrong type.
     """
-    env = F.from_json("value", ENVELOPE_DDL, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    env = F.from_json("value", ENVELOPE_DDL)
     # The parse runs inside a one-element generator: filters on its fields are then
     # evaluated above it instead of being pushed below with the parse repeated.
     df = messages.select(*messages.columns, F.explode(F.array(env)).alias("_env"))
     raw_time = F.col("_env.event_time")
     event_time = F.when(raw_time.rlike(_ISO_WITH_OFFSET), F.try_to_timestamp(raw_time))
-    is_object = F.coalesce(F.col("value").rlike(r"(?s)^\s*\{.*\}\s*$"), F.lit(False)) & (
-        F.col("_env._corrupt").isNull() | F.json_object_keys("value").isNotNull()
-    )
+    # Between brackets, a whole object is an array of one; text after it makes the array invalid or longer.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1
+    is_object = F.coalesce(F.col("value").rlike(r"(?s)^\s*\{.*\}\s*$") & alone, F.lit(False))
+    event_id, event_type = _text("_env.event_id"), _text("_env.event_type")
     complete = (
-        F.col("_env.event_id").isNotNull()
-        & F.col("_env.event_type").isNotNull()
+        event_id.isNotNull()
+        & event_type.isNotNull()
         & F.col("_env.patient_id").isNotNull()
         & event_time.isNotNull()
     )
     return df.select(
         *[c for c in messages.columns],
-        F.col("_env.event_id").alias("event_id"),
-        F.col("_env.event_type").alias("event_type"),
+        event_id.alias("event_id"),
+        event_type.alias("event_type"),
         F.col("_env.patient_id").alias("patient_id"),
         event_time.alias("event_time"),
         F.col("value").alias("payload"),
@@ -89,21 +97,22 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries(valid: DataFrame) -> DataFrame:
-    """The first received copy of each event_id among valid messages."""
-    cols = ["event_id", "received_at", "msg_partition", "msg_offset", "event_type", "patient_id", "event_time",
-            "payload"]
+def first_deliveries(valid: DataFrame, payload: bool = True) -> DataFrame:
+    """The first received copy of each event_id among valid messages; without payloads, none is shuffled."""
+    cols = ["event_id", "received_at", "msg_partition", "msg_offset", "event_type", "patient_id", "event_time"]
+    cols += ["payload"] if payload else []
     return earliest_row_per_key(valid.select(cols), ["event_id"], ["received_at", "msg_partition", "msg_offset"])
 
 
-def stored_events(messages: DataFrame, consumed_at: Column | None = None) -> DataFrame:
+def stored_events(messages: DataFrame, consumed_at: Column | None = None, payload: bool = True) -> DataFrame:
     """The stored-event table built in one batch: one row per distinct valid event_id.
 
-    Also keeps received_at, the delivery time of the stored copy.
+    Also keeps received_at, the delivery time of the stored copy. Jobs that only count leave out the payload.
     """
-    first = first_deliveries(valid_events(messages))
+    first = first_deliveries(valid_events(messages), payload)
     stamp = F.current_timestamp() if consumed_at is None else consumed_at
-    return first.select(*STORED_COLUMNS[:-1], stamp.alias("consumed_at"), "received_at")
+    cols = [c for c in STORED_COLUMNS[:-1] if c in first.columns]
+    return first.select(*cols, stamp.alias("consumed_at"), "received_at")
 
 
 def consumed_counts(valid: DataFrame) -> DataFrame:
@@ -116,13 +125,17 @@ def stored_counts(stored: DataFrame) -> DataFrame:
 
 
 def typed_events(stored: DataFrame, event_type: str) -> DataFrame:
-    """Stored events of exactly one type, with that type's fields read from the payload."""
-    fields = EVENT_TYPE_FIELDS[event_type]
-    names = [f.strip().split(" ")[0] for f in fields.split(",")]
+    """Stored events of exactly one type, with that type's fields read from the payload.
+
+    A field that is absent or of another type is NULL.
+    """
+    kinds = [f.split() for f in EVENT_TYPE_FIELDS[event_type].split(",")]
+    fields = ", ".join(f"{n} {'variant' if kind == 'string' else kind}" for n, kind in kinds)
     return (
         stored.where(F.col("event_type") == F.lit(event_type))
         .withColumn("_f", F.from_json("payload", fields))
-        .select("event_id", "patient_id", "event_time", *[F.col(f"_f.{n}").alias(n) for n in names])
+        .select("event_id", "patient_id", "event_time", 
+                *[(_text(f"_f.{n}") if kind == "string" else F.col(f"_f.{n}")).alias(n) for n, kind in kinds])
     )
 
 
@@ -227,33 +240,32 @@ def lab_flag_mismatches(labs: DataFrame) -> DataFrame:
     )
 
 
-def _stay_days(visits: DataFrame) -> DataFrame:
-    return stay_days(
-        visits.where(F.col("patient_id").isNotNull()).select("visit_id", "patient_id", "admission_date",
-                                                              "discharge_date"),
-        "admission_date",
-        "discharge_date",
-        "_day",
-    ).select("visit_id", F.col("patient_id").alias("_pid"), "_day")
+def _days_in_house(visits: DataFrame, *columns: str) -> DataFrame:
+    """One row per day of each stay: `columns` of the visit, _pid and _day."""
+    stays = visits.where(F.col("patient_id").isNotNull())
+    return stay_days(stays, "admission_date", "discharge_date", "_day").select(
+        *columns, F.col("patient_id").alias("_pid"), "_day"
+    )
+
 
+def _days_by_hospital(facts: DataFrame) -> DataFrame:
+    dated = facts.withColumns({c: key_to_date(c) for c in ("admission_date", "discharge_date")})
+    return _days_in_house(dated, "hospital")
 
-def events_during_stay_by_type(stored: DataFrame, visits: DataFrame, facts: DataFrame) -> DataFrame:
+
+def events_during_stay_by_type(stored: DataFrame, facts: DataFrame) -> DataFrame:
     """Stored events of every type whose UTC date falls within a stay of the same patient,
     counted per (hospital name of the stay, event_type); an event in overlapping stays counts
     once per stay. Events are reduced per (patient, day, type) before the stay join.
     """
     per_day = (
         stored.where(F.col("patient_id").isNotNull())
-        .groupBy("patient_id", utc_date("event_time").alias("_day"), "event_type")
+        .groupBy("patient_id", utc_date("event_time").alias("_on"), "event_type")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    days = _stay_days(visits)
-    matched = per_day.join(days, (per_day["patient_id"] == days["_pid"]) & (per_day["_day"] == days["_day"]))
-    hosp = facts.select(F.col("visit_id").alias("_v"), "hospital")
+    days = _days_by_hospital(facts)
     return (
-        matched.groupBy("visit_id", "event_type")
-        .agg(F.sum("_n").alias("_n"))
-        .join(hosp, F.col("visit_id") == F.col("_v"), "inner")
+        per_day.join(days, (F.col("patient_id") == F.col("_pid")) & (F.col("_on") == F.col("_day")))
         .groupBy("hospital", "event_type")
         .agg(F.sum("_n").cast("bigint").alias("events"))
     )
@@ -265,26 +277,27 @@ def labs_during_stay(labs: DataFrame, visits: DataFrame) -> DataFrame:
     Visits are expanded to their days in house and joined on (patient, day),
     so a patient with many results is spread over the days of the year.
     """
-    days = _stay_days(visits)
-    l = labs.where(F.col("patient_id").isNotNull()).withColumn("_day", utc_date("event_time"))
-    return l.join(days, (l["patient_id"] == days["_pid"]) & (l["_day"] == days["_day"]), "inner").select(
+    days = _days_in_house(visits, "visit_id")
+    dated = labs.where(F.col("patient_id").isNotNull()).withColumn("_on", utc_date("event_time"))
+    return dated.join(days, (F.col("patient_id") == F.col("_pid")) & (F.col("_on") == F.col("_day"))).select(
         "visit_id", "event_id", "patient_id", "event_time", "test_name", "result_value", "abnormal_flag"
     )
 
 
-def abnormal_labs_during_stay_by_hospital(labs: DataFrame, visits: DataFrame, facts: DataFrame) -> DataFrame:
+def abnormal_labs_during_stay_by_hospital(labs: DataFrame, facts: DataFrame) -> DataFrame:
     """Lab results taken during stays and their abnormal share (0-100, 1 place), per hospital name.
 
     A result taken during several overlapping stays counts once per stay, like
     lab_results_during_stay; the hospital is the visit's (NULL is a group).
     """
-    during = labs_during_stay(labs, visits).select("visit_id", "abnormal_flag")
-    per_visit = during.groupBy("visit_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("abnormal_flag"), F.lit(1))).alias("_abn")
+    per_day = (
+        labs.where(F.col("patient_id").isNotNull())
+        .groupBy("patient_id", utc_date("event_time").alias("_on"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("abnormal_flag"), F.lit(1))).alias("_abn"))
     )
-    hosp = facts.select(F.col("visit_id").alias("_v"), "hospital")
+    days = _days_by_hospital(facts)
     return (
-        per_visit.join(hosp, per_visit["visit_id"] == hosp["_v"], "inner")
+        per_day.join(days, (F.col("patient_id") == F.col("_pid")) & (F.col("_on") == F.col("_day")))
         .groupBy("hospital")
         .agg(F.sum("_n").cast("bigint").alias("results"), F.sum("_abn").cast("bigint").alias("abnormal"))
         .select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardstar.plans import events, marts
 from wardstar.plans.staging import Staging
@@ -19,14 +20,20 @@ from wardstar.sources.schemas import RAW_TABLES
 class Warehouse:
     """Raw extracts in `source` and every model derived from them."""
 
-    def __init__(self, spark: SparkSession, source: str, fmt: str = "parquet", as_of: dt.date | None = None):
+    def __init__(self, spark: SparkSession, source: str, fmt: str = "parquet", as_of: dt.date | None = None,
+                 unread: dict[str, list[str]] | None = None):
+        """`unread` names, by raw table, last columns that a job has no use for: they are NULL and not read."""
         self.spark = spark
         self.source = source
         self.as_of = as_of
         self.staging = Staging(
-            {name: (lambda n=name: read_extract(spark, source, n, fmt)) for name in RAW_TABLES}
+            {name: (lambda n=name: self._read(n, fmt, (unread or {}).get(n, []))) for name in RAW_TABLES}
         )
 
+    def _read(self, table: str, fmt: str, unread: list[str]) -> DataFrame:
+        df = read_extract(self.spark, self.source, table, fmt)
+        return df.withColumns({c: F.lit(None).cast(df.schema[c].dataType) for c in unread}) if unread else df
+
     def raw(self, table: str) -> DataFrame:
         return self.staging.raw(table)
 
@@ -85,8 +92,8 @@ class Warehouse:
     def valid_events(self) -> DataFrame:
         return events.valid_events(self.messages())
 
-    def stored_events(self) -> DataFrame:
-        return events.stored_events(self.messages())
+    def stored_events(self, payload: bool = True) -> DataFrame:
+        return events.stored_events(self.messages(), payload=payload)
 
     def typed_events(self, event_type: str) -> DataFrame:
         return events.typed_events(self.stored_events(), event_type)

@@ -62,4 +62,4 @@ during AS (SELECT v.visit_id, l.abnormal_flag FROM labs l JOIN stg_hospital_visi
  WHERE v.admission_date IS NOT NULL AND v.discharge_date IS NOT NULL AND v.discharge_date >= v.admission_date)
 SELECT f.hospital, CAST(count(*) AS BIGINT) AS results, CAST(count(*) FILTER (WHERE d.abnormal_flag) AS BIGINT) AS abnormal,
   CAST(CASE WHEN count(*) IS NULL OR count(*) = 0 OR count(*) FILTER (WHERE d.abnormal_flag) * 1000 IS NULL THEN NULL ELSE CAST(sign(CAST(count(*) FILTER (WHERE d.abnormal_flag) * 1000 AS HUGEINT)) * ((2 * abs(CAST(count(*) FILTER (WHERE d.abnormal_flag) * 1000 AS HUGEINT)) + count(*)) // (2 * count(*))) AS DECIMAL(38,0)) / 10 END AS DECIMAL(4,1)) AS abnormal_pct
-FROM during d JOIN fact_hospital_visit f ON d.visit_id = f.visit_id GROUP BY f.hospital
+FROM during d JOIN fact_hospital_visit f ON d.visit_id IS NOT DISTINCT FROM f.visit_id GROUP BY f.hospital

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.operators.checks import union_all
 from wardstar.plans import marts
 from wardstar.plans.quality import contract_violations, layer_row_counts, quality_suite
 from wardstar.plans.staging import Staging
@@ -60,7 +61,18 @@ def load_raw_layer(
             lost = set(read_extract(spark, source, name).columns) - set(spark.read.parquet(extract_path(source, name)).columns)
             if lost:
                 raise ValueError(f"{name} lacks the columns {sorted(lost)}")
-        written = write_tables({name: (read_extract(spark, source, name, fmt), f"{run}/{name}") for name in names})
+        exports = published_locations(spark, source) if fmt == "csv" else {}
+        written = write_tables(
+            {
+                name: (
+                    read_csv_extract(spark, exports[name], RAW_TABLES[name])
+                    if name in exports
+                    else read_extract(spark, source, name, fmt),
+                    f"{run}/{name}",
+                )
+                for name in names
+            }
+        )
     except Exception as err:
         raise LoadFailed(f"raw load failed; previous raw layer left in place: {err}") from err
     publish(spark, raw_root, written)
@@ -76,7 +88,7 @@ def export_raw_extracts(spark: SparkSession, raw: dict[str, DataFrame], export_r
     """Write each table as headed UTF-8 CSV under `<export_root>/raw/<table>/`.
 
     Each export is a new folder; publishing it replaces the earlier export of
-    that table for readers. Returns table_name and row_count written.
+    that table for readers. `load_raw_layer` takes `<export_root>/raw` as a source of CSV. Returns table_name and row_count written.
     """
     base = f"{export_root.rstrip('/')}/raw"
     written = {}
@@ -102,6 +114,34 @@ def published_exports(export_root: str, spark: SparkSession) -> dict[str, str]:
     return published_locations(spark, f"{export_root.rstrip('/')}/raw")
 
 
+def publish_catalog(spark: SparkSession, raw: dict[str, DataFrame], run: str, as_of: dt.date | None = None) -> DataFrame:
+    """Publish staging as views (schema staging) and the star schema as tables (schema analytics).
+
+    Every name ends up on the files just written to the new folder `run`, so publishing again
+    replaces each model and deletes no file. Returns the rows found under each name.
+    """
+    _, _, staged, built = build_layers(spark, raw, run, as_of)
+    for schema in ("staging", "analytics"):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    models = []
+    for name, path in staged.items():
+        spark.sql(f"CREATE OR REPLACE VIEW staging.stg_{name} AS SELECT * FROM parquet.`{path}`")
+        models.append(("staging", f"stg_{name}", "view"))
+    for name, path in built.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS analytics.{name} USING parquet LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE analytics.{name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(f"analytics.{name}")
+        models.append(("analytics", name, "table"))
+    return union_all(
+        [
+            spark.table(f"{schema}.{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(schema).alias("schema_name"), F.lit(name).alias("model_name"), F.lit(kind).alias("kind"), "row_count"
+            )
+            for schema, name, kind in models
+        ]
+    )
+
+
 @dataclass
 class RefreshResult:
     run_dir: str

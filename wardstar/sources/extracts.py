@@ -1,7 +1,8 @@
 """Reading and writing raw hospital extracts.
 
 A source folder holds one dataset per raw table: `<folder>/<table>.parquet`
-for Parquet extracts, or `<folder>/<table>/` holding headed CSV files. Every
+for Parquet extracts, or headed CSV files as `<folder>/<table>.csv` or in
+`<folder>/<table>/`; a folder of exports that this library wrote reads as it lies. Every
 reader projects the declared columns in declared order and types, so a scan
 reads only the columns a plan needs.
 """
@@ -47,7 +48,7 @@ CSV_WRITE_OPTIONS = {
 
 def extract_path(folder: str, table: str, fmt: str = "parquet") -> str:
     folder = folder.rstrip("/")
-    return f"{folder}/{table}.parquet" if fmt == "parquet" else f"{folder}/{table}"
+    return f"{folder}/{table}.parquet" if fmt == "parquet" else f"{folder}/{table}{{,.csv}}"
 
 
 def read_csv_extract(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

@@ -6,9 +6,8 @@ files) and hands each micro-batch to `EventIngest.process_batch`, which:
   1. decodes every message; invalid ones go to the quarantine table with
      their partition, offset and reason, and the stream keeps running;
   2. keeps the first received copy of each event_id within the batch and
-     drops ids already stored: the batch's ids (bounded by the trigger size,
-     and broadcast only when counted under a limit) select the matching
-     stored ids in one scan, without shuffling the stored table;
+     drops ids already stored: the batch's ids (bounded by the trigger size)
+     select the matching stored ids in one scan;
   3. appends the new events to the insert-only event table;
   4. appends mergeable partial aggregates of the batch (consumed counts,
      hourly counts, per-patient latest vitals and hourly vitals).
@@ -112,10 +111,9 @@ def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 class EventIngest:
     """foreachBatch handler writing the event table, quarantine and partial aggregates."""
 
-    def __init__(self, tables: EventTables, stream_id: str, broadcast_ids_limit: int = 2_000_000):
+    def __init__(self, tables: EventTables, stream_id: str):
         self.tables = tables
         self.stream_id = stream_id
-        self.broadcast_ids_limit = broadcast_ids_limit
 
     def _batch_key(self, epoch_id: int) -> str:
         return f"{self.stream_id}-{epoch_id:012d}"
@@ -135,12 +133,8 @@ class EventIngest:
             stored_ids = _read_or_empty(spark, self.tables.events, STORED_DDL).where(
                 F.col(BATCH_COLUMN) != F.lit(key)
             ).select("event_id")
-            batch_ids = firsts.select("event_id")
-            if batch_ids.count() <= self.broadcast_ids_limit:
-                # The batch's ids are bounded by the trigger size: broadcast them and scan the
-                # stored ids once without shuffling the stored table.
-                batch_ids = F.broadcast(batch_ids)
-            already = stored_ids.join(batch_ids, "event_id", "left_semi")
+            # The batch is the small side, which Spark broadcasts where its size allows.
+            already = stored_ids.join(firsts.select("event_id"), "event_id", "left_semi")
             fresh = firsts.join(already, "event_id", "left_anti").select(
                 *events.STORED_COLUMNS[:-1], F.current_timestamp().alias("consumed_at"), "received_at"
             )
