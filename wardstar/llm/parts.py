@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 
 #: A space is a sure border only behind a character that is neither white space nor its stand-in.
-_RUN = re.compile("^ |[\\s▁] ")
+_RUN = re.compile(" (?<=[\\s▁] )")
 _BORDER = re.compile("(?<=[^\\s▁]) ")
 #: Longer parts, and texts with fewer repeats than that, gain nothing from being kept.
 LONGEST = 64
@@ -47,10 +47,12 @@ class PartEncoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        cut = [_BORDER.split(text) if _RUN.search(text) else text.split(" ") for text in texts]
+        cut = [_BORDER.split(text) if text.startswith(" ") or _RUN.search(text) else text.split(" ") for text in texts]
+        used = {part for parts in cut for part in parts[1:]}
         if len(self.kept) > KEPT:
-            self.kept.clear()
-        new = {part for parts in cut for part in parts[1:]}.difference(self.kept)
+            # Frequent parts are among those of any texts, so they stay.
+            self.kept = {part: self.kept[part] for part in used.intersection(self.kept)}
+        new = used.difference(self.kept)
         plain = [part for part in new if len(part) <= LONGEST and part.strip() == part != "" and " " not in part and "▁" not in part]
         for k in range(0, len(plain), AT_ONCE):
             self._learn(plain[k : k + AT_ONCE])
