@@ -48,7 +48,8 @@ class PartEncoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         cut = [_BORDER.split(text) if text.startswith(" ") or _RUN.search(text) else text.split(" ") for text in texts]
-        used = {part for parts in cut for part in parts[1:]}
+        firsts = [parts.pop(0) for parts in cut]
+        used = set().union(*cut)
         if len(self.kept) > KEPT:
             # Frequent parts are among those of any texts, so they stay.
             self.kept = {part: self.kept[part] for part in used.intersection(self.kept)}
@@ -58,7 +59,7 @@ class PartEncoder:
             self._learn(plain[k : k + AT_ONCE])
         once = new.difference(plain)
         self.kept.update((part, self._alone(part)) for part in once)
-        found = [self._ids(parts[0]).tobytes() + b"".join(map(self.kept.__getitem__, parts[1:])) for parts in cut]
+        found = [self._ids(first).tobytes() + b"".join(map(self.kept.__getitem__, parts)) for first, parts in zip(firsts, cut, strict=True)]
         for part in once:
             del self.kept[part]
         return found

@@ -18,6 +18,7 @@ separator behind each row, here an empty skippable frame, which decompressors pa
 
 from __future__ import annotations
 
+import functools
 import math
 import os
 import struct
@@ -97,7 +98,9 @@ class TokenFile:
         return [x for k in frames for x in self.frame(int(k)) if x[0] in wanted]
 
 
+@functools.lru_cache(maxsize=1)
 def _encoder(vocabulary: str) -> PartEncoder:
+    """Kept for the next tasks of the same Python worker, with the words it has learned."""
     tokenizer = Tokenizer.from_str(vocabulary)
     tokens = tokenizer.get_vocab(with_added_tokens=True)
     opens = np.zeros(max(tokens.values()) + 1, bool)
