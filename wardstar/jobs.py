@@ -499,6 +499,13 @@ def patient_vitals_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.read_vitals_hourly(spark, _ingest(spark, source_dir, "patient_vitals_hourly"))
 
 
+def optimize_event_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the topic, rewrite the event table for reading by type, patient or day, and count what it holds."""
+    tables = _ingest(spark, source_dir, "optimize_event_table")
+    ingest.optimize_events(spark, tables)
+    return events.daily_counts(ingest.read_event_table(spark, tables))
+
+
 def publish_patient_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest the topic, publish every stored event once to a file sink, return what was published."""
     tables = _ingest(spark, source_dir, "publish_patient_events")

@@ -165,6 +165,13 @@ def hourly_counts(stored: DataFrame) -> DataFrame:
     )
 
 
+def daily_counts(stored: DataFrame) -> DataFrame:
+    """Stored events and their distinct patients per UTC date of event time and event type."""
+    return stored.groupBy(utc_date("event_time").alias("event_date"), "event_type").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("patient_id").alias("patients")
+    )
+
+
 def lateness_stats(stored: DataFrame, threshold_s: float = 3600.0) -> DataFrame:
     """Delivery delay of stored events per type: mean, maximum, and count over the threshold."""
     delay = (F.unix_micros("received_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)

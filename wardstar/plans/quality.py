@@ -31,8 +31,8 @@ def _key_text(key: tuple[str, ...]):
 def unique_key_violations(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Raw key values occurring in more than one row, with row and distinct-version counts.
 
-    Every extract's rows are stacked as (table, key text, row as JSON text);
-    rows are reduced to distinct versions with their multiplicity, then to
+    Every extract's rows are stacked as (table, key text, SHA-256 of the whole
+    row), so that no text is shuffled; rows are reduced to distinct versions with their multiplicity, then to
     keys. Both steps aggregate partially before their shuffle.
     """
     stacked = []
@@ -44,7 +44,7 @@ def unique_key_violations(raw: Mapping[str, DataFrame]) -> DataFrame:
             raw[name].where(nonnull).select(
                 F.lit(name).alias("table_name"),
                 _key_text(spec.key).alias("key_value"),
-                F.to_json(F.struct(*spec.column_names)).alias("_row"),
+                F.unhex(F.sha2(F.to_json(F.struct(*spec.column_names)), 256)).alias("_row"),
             )
         )
     versions = union_all(stacked).groupBy("table_name", "key_value", "_row").agg(F.count(F.lit(1)).alias("_n"))

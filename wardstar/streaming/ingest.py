@@ -30,10 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardstar.functions import utc_hour_start
+from wardstar.functions import utc_date, utc_hour_start
 from wardstar.operators.dedup import latest_row_per_key
 from wardstar.plans import events
-from wardstar.sources.layers import write_tables
+from wardstar.sources.layers import new_run_dir, publish, published_locations, write_tables
 from wardstar.sources.schemas import EVENT_MESSAGE_DDL
 
 BATCH_COLUMN = "batch"
@@ -91,6 +91,10 @@ class EventTables:
     def events(self) -> str:
         return f"{self.root}/events"
 
+    @property
+    def optimized(self) -> str:
+        return f"{self.root}/events_optimized"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -130,9 +134,7 @@ class EventIngest:
         try:
             valid = decoded.where(F.col("reject_reason").isNull())
             firsts = events.first_deliveries(valid).persist()
-            stored_ids = _read_or_empty(spark, self.tables.events, STORED_DDL).where(
-                F.col(BATCH_COLUMN) != F.lit(key)
-            ).select("event_id")
+            stored_ids = read_event_table(spark, self.tables).where(F.col(BATCH_COLUMN) != F.lit(key)).select("event_id")
             # The batch is the small side, which Spark broadcasts where its size allows.
             already = stored_ids.join(firsts.select("event_id"), "event_id", "left_semi")
             fresh = firsts.join(already, "event_id", "left_anti").select(
@@ -214,12 +216,59 @@ def drain(messages: DataFrame, tables: EventTables, checkpoint: str) -> None:
 # Readers of the tables the ingestion maintains.
 
 
+def _event_table(spark: SparkSession, tables: EventTables) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The event table, and the names of the files that each batch had when it was read."""
+    written = _read_or_empty(spark, tables.events, STORED_DDL)
+    files: dict[str, list[str]] = {}
+    for path in sorted(written.inputFiles()):
+        folder, name = path.split("/")[-2:]
+        files.setdefault(folder.removeprefix(f"{BATCH_COLUMN}="), []).append(name)
+    written = written.withColumn("event_date", utc_date("event_time"))
+    location = published_locations(spark, tables.optimized).get("events")
+    if location is None:
+        return written, files
+    covered = {row[BATCH_COLUMN]: row["files"] for row in spark.read.parquet(f"{location}/covered").collect()}
+    # New batches, and those that were still being written or were retried, count as they now lie.
+    current = [batch for batch, names in files.items() if covered.get(batch) != names]
+    rewritten = spark.read.schema(written.schema).parquet(f"{location}/rows")
+    return (
+        rewritten.where(~F.col(BATCH_COLUMN).isin([batch for batch in current if batch in covered]))
+        .unionByName(written.where(F.col(BATCH_COLUMN).isin(current))),
+        files,
+    )
+
+
+def read_event_table(spark: SparkSession, tables: EventTables) -> DataFrame:
+    """Every stored event once, with its batch and `event_date`, the UTC date of event_time.
+
+    After `optimize_events`, filters on event_type, event_date and patient_id skip most of the table.
+    """
+    return _event_table(spark, tables)[0]
+
+
+def optimize_events(spark: SparkSession, tables: EventTables) -> None:
+    """Rewrites the many small files of the event table as few, ordered by type, month, patient and time.
+
+    The Parquet statistics of each file and page then tell which hold a type, a patient or a
+    span of days. Batches that the stream writes meanwhile or later are read beside the rewritten
+    rows. Readers take the rewritten rows only once all are written, so a run that stops
+    halfway changes nothing. The batches' own files stay, since running queries may read them.
+    """
+    rows, files = _event_table(spark, tables)
+    location = new_run_dir(tables.optimized, "version")
+    order = ["event_type", F.trunc("event_date", "month"), "patient_id", "event_time"]
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{location}/rows")
+    covered = spark.createDataFrame(list(files.items()), f"{BATCH_COLUMN} string, files array<string>")
+    covered.coalesce(1).write.parquet(f"{location}/covered")
+    publish(spark, tables.optimized, {"events": location})
+
+
 def read_stored_events(spark: SparkSession, tables: EventTables) -> DataFrame:
-    return _read_or_empty(spark, tables.events, STORED_DDL).select(*events.STORED_COLUMNS)
+    return read_event_table(spark, tables).select(*events.STORED_COLUMNS)
 
 
 def read_stored_with_delivery(spark: SparkSession, tables: EventTables) -> DataFrame:
-    return _read_or_empty(spark, tables.events, STORED_DDL).drop(BATCH_COLUMN)
+    return read_event_table(spark, tables).drop(BATCH_COLUMN, "event_date")
 
 
 def read_quarantine(spark: SparkSession, tables: EventTables) -> DataFrame:
