@@ -16,9 +16,13 @@ from wardstar.sources.layers import job_dir
 
 
 def with_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drops documents in no language: those without a text or a letter. A missing lang is filled in."""
-    found = langid.identify(docs, langid.learn_languages(docs)).where(F.col("lang_pred") != langid.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drops documents in no language: those without a text or a letter.
+
+    A missing lang is filled in, and stays NULL where no document has one to learn from.
+    """
+    known = F.col("lang_pred") != langid.UNKNOWN
+    found = langid.identify(docs, langid.learn_languages(docs)).where(known | F.col("text").rlike(r"\p{L}"))
+    return found.withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(docs.columns)
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

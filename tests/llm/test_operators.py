@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wardstar.llm import chat, decontaminate, langid, neighbours, sharding, simhash, substrings, tokenfiles, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, batch int, shard int, score double"
@@ -127,6 +128,13 @@ def test_languages(spark):
     assert found == {1: "aa", 2: "bb", 3: "und", None: "und"}
 
 
+def test_texts_without_any_known_language_stay(spark):
+    docs = spark.createDataFrame([(1, "kalo mita", None), (2, "ß 1", None), (3, None, None), (4, "12 !", None), (5, "", None)], "doc_id long, text string, lang string")
+    found = langid.identify(docs, langid.learn_languages(docs)).collect()
+    assert {(r["doc_id"], r["lang_pred"], r["score"]) for r in found} == {(k, "und", 0.0) for k in range(1, 6)}
+    assert {tuple(r) for r in corpus_pipeline.with_language(spark, docs, "").collect()} == {(1, "kalo mita", None), (2, "ß 1", None)}
+
+
 def test_toxicity():
     """Made-up marker words stand for insults."""
     rng = random.Random(2)

@@ -142,7 +142,9 @@ def train(texts: list[str], languages: list[str], steps: int = 400, batch: int =
 
 
 def predict(network: Network, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-    """The likeliest language of each text and its probability; `und` and 0 for a text without a letter."""
+    """The likeliest language of each text and its probability; `und` and 0 for a text without a letter, or without known languages."""
+    if not network.languages:
+        return [UNKNOWN] * len(texts), np.zeros(len(texts))
     known = np.array([bool(text) and any(map(str.isalpha, text)) for text in texts], bool)
     data, owner = segments([text.lower().encode() if ok else b"" for text, ok in zip(texts, known, strict=True)])
     total = np.zeros((len(texts), len(network.languages)))
@@ -150,8 +152,6 @@ def predict(network: Network, texts: list[str | None]) -> tuple[list[str], np.nd
         part = np.ascontiguousarray(data[k : k + SIDE_BY_SIDE].T)
         pooled = np.einsum("tsl,ts->sl", _probabilities(network, part), (part != 0).astype(np.float32))
         np.add.at(total, owner[k : k + SIDE_BY_SIDE], pooled)
-    if not network.languages:
-        return [UNKNOWN] * len(texts), np.zeros(len(texts))
     total /= np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
     best = [network.languages[k] if ok else UNKNOWN for k, ok in zip(total.argmax(axis=1), known, strict=True)]
     return best, np.where(known, total.max(axis=1), 0.0)
@@ -177,7 +177,8 @@ def learn_languages(docs: DataFrame, per_language: int = 300, characters: int =
 def identify(docs: DataFrame, network: Network) -> DataFrame:
     """Adds to `docs` the columns lang_pred and score, replacing any of these names.
 
-    NULL texts and texts without a letter are `und` with score 0.
+    NULL texts and texts without a letter are `und` with score 0, and so are all texts for
+    a network without languages.
     """
     names = [name for name in docs.columns if name not in ("lang_pred", "score")]
 
