@@ -145,6 +145,13 @@ def test_toxicity():
     assert 0 <= toxicity.score(model, b"") < 0.5
 
 
+def test_centroids_in_far_groups_are_found():
+    rng = np.random.default_rng(4)
+    points = (rng.normal(size=(50, 1, 8)) * 10 + rng.normal(size=(50, 20, 8))).reshape(-1, 8)
+    centroids = neighbours.Centroids(points)
+    assert [row[0] for row in centroids.near(points.astype(np.float32), 1, 1.03)] == list(range(1000))
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(400, 8)) * rng.uniform(0.5, 2, size=(400, 1))

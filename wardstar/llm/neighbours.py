@@ -38,14 +38,23 @@ _LINKS, _STEP = 16, 16
 
 
 class Centroids:
-    """Centroids and, for each, its nearest others."""
+    """Centroids and, for each, its nearest others.
+
+    Far groups of centroids have no links to each other, so searches start from as many
+    centroids as it takes for every other to be a neighbour of one.
+    """
 
     def __init__(self, points: np.ndarray):
         self.points = points.astype(np.float32)
         self.squares = (self.points**2).sum(axis=1)
         near = np.argsort(self.squares - 2 * self.points @ self.points.T, axis=1)
         self.links = near[:, : _LINKS + 1]
-        self.doors = np.unique(np.linspace(0, len(points) - 1, _LINKS).astype(int))
+        doors, linked = [], np.zeros(len(points), bool)
+        for k in range(len(points)):
+            if not linked[k]:
+                doors.append(k)
+                linked[self.links[k]] = True
+        self.doors = np.array(doors)
 
     def _distances(self, x: np.ndarray, ids: np.ndarray) -> np.ndarray:
         dots = np.einsum("nd,ncd->nc", x, self.points[ids])
@@ -54,7 +63,7 @@ class Centroids:
     def near(self, x: np.ndarray, most: int, ratio: float, least: int = 1) -> list[np.ndarray]:
         """For each row, up to `most` centroids at most `ratio` times as far as the nearest, nearest first.
 
-        The `least` nearest are taken at any distance. From a few centroids spread over the graph, the nearest not yet followed are
+        The `least` nearest are taken at any distance. From centroids in all parts of the graph, the nearest not yet followed are
         followed to their neighbours until all within the ratio have been.
         """
         ids = np.tile(self.doors, (len(x), 1))
