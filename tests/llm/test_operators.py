@@ -94,6 +94,15 @@ def test_shards(docs, rows):
     assert sharding.shard(docs.limit(0), "doc_id", size, 5).count() == 0
 
 
+def test_one_key_is_split_where_its_tie_breakers_change_sign(spark):
+    """The rows picked have hashes just below and just above 0, so the middle lies at 0."""
+    docs = spark.range(100_000).select(F.lit(3).cast("long").alias("key"), "id")
+    docs = docs.withColumn("cell", F.shiftright(F.xxhash64("key", "id"), 52)).where("cell IN (-1, 0)")
+    cells = {r["cell"]: r["count"] for r in docs.groupBy("cell").count().collect()}
+    shards = {r["shard"]: r["count"] for r in sharding.shard(docs.select("key", "id"), "key", F.lit(1), 2).groupBy("shard").count().collect()}
+    assert shards == {0: cells[-1], 1: cells[0]}
+
+
 def test_token_files(spark, docs, rows, tmp_path):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], tokenfiles.VOCABULARY)
     tokenfiles.write_token_files(docs, vocabulary, f"{tmp_path}/ids")

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 FIRST_BITS, MORE_BITS = 12, 8
 #: Bytes that one task sorts, on average.
 RANGE_BYTES = 256 << 20
+#: The smallest tie-breaker, of 12 bits: a border there is in front of all rows with its key.
+FIRST_TIE = -2048
 
 
 @dataclass(frozen=True, order=True)
@@ -29,7 +31,7 @@ class Border:
     """Rows with a smaller key are below it, and those with its key whose tie-breaker is smaller."""
 
     key: int
-    tie: int = 0
+    tie: int = FIRST_TIE
     rows: int = 0
     size: int = 0
 
@@ -66,7 +68,7 @@ def find_borders(rows: DataFrame, parts: int, tolerance: float = 0.001) -> list[
             cell, below, upto = cells[bisect_right([c[1][1] for c in cells], target) - 1]
             near = min((below, cell), (upto, cell + 1), key=lambda x: abs(x[0][1] - target))
             if abs(near[0][1] - target) <= tolerance * total / parts:
-                done[k] = Border(near[1] << shift, 0, *near[0])
+                done[k] = Border(near[1] << shift, FIRST_TIE, *near[0])
             else:
                 inside.setdefault(cell, []).append(k)
                 starts[cell] = below
@@ -85,7 +87,7 @@ def find_borders(rows: DataFrame, parts: int, tolerance: float = 0.001) -> list[
         part = rows.where(F.col("key").isin(list(inside))).groupBy("key", F.shiftright("tie", 52).alias("cell")).agg(*sums).collect()
         for key, ks in inside.items():
             cells = _cells([(row["cell"], row["n"], row["held"]) for row in part if row["key"] == key], starts[key])
-            edges = [(cells[0][1], Border(key, -2048, *cells[0][1])), *((c[2], Border(key, c[0] + 1, *c[2])) for c in cells)]
+            edges = [(cells[0][1], Border(key, FIRST_TIE, *cells[0][1])), *((c[2], Border(key, c[0] + 1, *c[2])) for c in cells)]
             for k in ks:
                 done[k] = min(edges, key=lambda x: abs(x[0][1] - open_targets[k]))[1]
     return [done[k] for k in sorted(done)]
@@ -97,7 +99,7 @@ def _range_of(key: Column, tie: Column, borders: list[Border], first: int = 0) -
         return F.lit(first)
     middle = len(borders) // 2
     at = borders[middle]
-    below = (key < at.key) | ((key == at.key) & (tie < at.tie)) if at.tie else key < at.key
+    below = (key < at.key) | ((key == at.key) & (tie < at.tie))
     return F.when(below, _range_of(key, tie, borders[:middle], first)).otherwise(_range_of(key, tie, borders[middle + 1 :], first + middle + 1))
 
 
