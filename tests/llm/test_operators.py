@@ -44,6 +44,13 @@ def test_near_duplicates(docs, rows):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id(spark):
+    rows = [(1, "a b c d e f"), (5, "a b c d e f"), (5, "p q r s t u v"), (7, "k l m n o"), (7, "k l m n o"), (None, "k l m n o")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_per_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[2], rows[3], rows[5]], key=str)
+
+
 def test_repeats(docs, rows):
     words = {k: (text or "").split() for k, text, *_ in rows if k is not None and k != 69}
     first: dict[tuple, int] = {}

@@ -164,9 +164,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """`docs` without the near duplicates of a document with a smaller doc_id. Rows without a doc_id stay."""
-    repeats = near_duplicates(docs, shingle, max_bits).where("component_id < doc_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    """One row of `docs` for each near-duplicate group: the one with the smallest doc_id.
+
+    Rows are told apart even where they share a doc_id: of rows with different texts only
+    the near duplicates go, and of a row that is repeated whole one stays. Rows without a
+    doc_id all stay.
+    """
+    folder = job_dir(docs.sparkSession, "one-per-group")
+    # Written once, so that a row has the same number each time it is read.
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+    place = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "__row"))
+    found = near_duplicates(rows.select(place.alias("doc_id"), "text"), shingle, max_bits)
+    repeats = found.where("component_id < doc_id").select("doc_id.__row")
+    return rows.join(repeats, "__row", "left_anti").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
