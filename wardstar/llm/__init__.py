@@ -13,6 +13,9 @@ end the query that applies it to the tables of a source folder:
   tokenfiles      token ids in compressed files with random access
   chat            chat transcripts with a loss mask
   neighbours      approximate nearest neighbours by inner product
+  whitening       vectors with uncorrelated components of equal variance
+  wordpairs       BPE ids by an index of token pairs, for vocabularies that mark word ends
+  negatives       hard negatives for anchors, by exact inner products
 """
 
 import sys
