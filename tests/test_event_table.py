@@ -73,3 +73,61 @@ def test_filters_reach_the_rewritten_files(spark, tmp_path, capsys):
         assert filtered in plan
     # Nothing is left to read of the batches' own files.
     assert "Union" not in plan
+
+
+def land(spark, folder, name, ids):
+    batch_of(spark, ids).coalesce(1).write.mode("append").parquet(f"{folder}/{name}")
+
+
+def drained(spark, folder, tables, checkpoint):
+    messages = ingest.file_message_stream(spark, f"{folder}/*")
+    ingest.drain(messages, tables, checkpoint)
+    return ids(spark, tables)
+
+
+def test_the_stream_knows_ids_without_reading_stored_events(spark, tmp_path, monkeypatch):
+    tables, landing, checkpoint = ingest.EventTables(f"{tmp_path}/tables"), f"{tmp_path}/landing", f"{tmp_path}/checkpoint"
+    land(spark, landing, "a", range(6))
+    drained(spark, landing, tables, checkpoint)
+    ingest.optimize_events(spark, tables)
+
+    def never(*args):
+        raise AssertionError("the event table was read")
+
+    land(spark, landing, "b", range(3, 9))
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "read_event_table", never)
+        ingest.drain(ingest.file_message_stream(spark, f"{landing}/*"), tables, checkpoint)
+    assert ids(spark, tables) == [f"e{i}" for i in range(9)]
+
+
+def test_a_batch_that_failed_halfway_is_stored_once(spark, tmp_path, monkeypatch):
+    tables, landing, checkpoint = ingest.EventTables(f"{tmp_path}/tables"), f"{tmp_path}/landing", f"{tmp_path}/checkpoint"
+    land(spark, landing, "a", range(4))
+    drained(spark, landing, tables, checkpoint)
+    land(spark, landing, "b", range(2, 8))
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "write_tables", stopped)
+        with pytest.raises(Exception, match="stopped"):
+            drained(spark, landing, tables, checkpoint)
+    # Its events are written, but readers and rewrites leave them out until it has finished.
+    assert ids(spark, tables) == [f"e{i}" for i in range(4)]
+    ingest.optimize_events(spark, tables)
+    assert drained(spark, landing, tables, checkpoint) == [f"e{i}" for i in range(8)]
+
+
+def test_a_checkpoint_that_others_have_overtaken_is_refused(spark, tmp_path):
+    tables, landing = ingest.EventTables(f"{tmp_path}/tables"), f"{tmp_path}/landing"
+    land(spark, landing, "a", range(4))
+    drained(spark, landing, tables, f"{tmp_path}/first")
+    # A replay that finds nothing new does no harm.
+    assert drained(spark, landing, tables, f"{tmp_path}/second") == [f"e{i}" for i in range(4)]
+    land(spark, landing, "b", range(3, 6))
+    assert drained(spark, landing, tables, f"{tmp_path}/first") == [f"e{i}" for i in range(6)]
+    with pytest.raises(ValueError, match="another stream"):
+        drained(spark, landing, tables, f"{tmp_path}/second")
+    assert drained(spark, landing, tables, f"{tmp_path}/third") == [f"e{i}" for i in range(6)]

@@ -1,34 +1,34 @@
 """Exactly-once ingestion of the patient-event topic.
 
-One streaming query reads the topic (Kafka, or a folder of captured message
-files) and hands each micro-batch to `EventIngest.process_batch`, which:
+One streaming query reads the topic (Kafka, or a folder of captured message files). Its state
+counts the deliveries of every event_id, so whether an id is new never takes a look at the
+stored events. Each micro-batch goes to `EventIngest`, which:
 
   1. decodes every message; invalid ones go to the quarantine table with
      their partition, offset and reason, and the stream keeps running;
-  2. keeps the first received copy of each event_id within the batch and
-     drops ids already stored: the batch's ids (bounded by the trigger size)
-     select the matching stored ids in one scan;
-  3. appends the new events to the insert-only event table;
+  2. keeps the first received copy of each event_id whose deliveries are all in this batch;
+  3. appends these new events to the insert-only event table;
   4. appends mergeable partial aggregates of the batch (consumed counts,
-     hourly counts, per-patient latest vitals and hourly vitals).
+     hourly counts, per-patient latest vitals and hourly vitals);
+  5. marks the batch as finished, from when on readers see its events.
 
 Every write of a batch goes to a folder named after the stream and batch id.
-Spark commits a batch to the checkpoint only after process_batch returns, so
-a batch that failed half-way is re-run with the same id, rewrites its own
-folders and is compared only against earlier batches: nothing is lost or
-duplicated. A replay with a new checkpoint finds every id already stored and
-adds nothing. Readers merge the partial aggregates, so a late event of any
-age lands in its own hour without an unbounded state store.
+Spark commits a batch to the checkpoint only after all this, so a batch that failed half-way
+is re-run with the same id and rewrites its own folders; one that had finished is left as it
+is. A new checkpoint counts the ids already stored as delivered, so a replay adds nothing.
+Readers merge the partial aggregates, so a late event of any age lands in its own hour.
 """
 
 from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wardstar.functions import utc_date, utc_hour_start
 from wardstar.operators.dedup import latest_row_per_key
@@ -42,6 +42,13 @@ STORED_DDL = (
     "event_id string, event_type string, patient_id bigint, event_time timestamp, payload string, "
     "consumed_at timestamp, received_at timestamp"
 )
+FINISHED_DDL = "stored bigint, stream string"
+DELIVERY_KEYS = ["event_id", "msg_partition", "msg_offset"]
+DELIVERY_DDL = "event_id string, msg_partition int, msg_offset bigint"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 QUARANTINE_DDL = "msg_partition int, msg_offset bigint, received_at timestamp, value string, reason string"
 
 
@@ -99,21 +106,54 @@ class EventTables:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def finished(self) -> str:
+        return f"{self.root}/finished"
+
+    @property
+    def delivered(self) -> str:
+        return f"{self.root}/delivered"
+
     def partials(self, name: str) -> str:
         return f"{self.root}/partials/{name}"
 
 
 def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    schema = f"{ddl}, {BATCH_COLUMN} string"
     try:
-        return spark.read.schema(f"{ddl}, {BATCH_COLUMN} string").parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], f"{ddl}, {BATCH_COLUMN} string")
+            fields = StructType.fromDDL(schema)
+            return spark.range(0).where(F.lit(False)).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
         raise
 
 
+def with_deliveries(messages: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The decoded messages, and a row for each key among them with how often it came, in this batch and before.
+
+    A valid message is known by its event_id, any other by its place in the topic.
+    `delivered` holds keys that count as delivered before. In a stream, the counts are its state.
+    """
+    decoded = events.decode_messages(messages).drop("payload")  # the same text as value
+    decoded = decoded.withColumn("event_id", F.when(F.col("reject_reason").isNull(), F.col("event_id")))
+    place = [F.when(F.col("event_id").isNull(), F.col(name)).alias(name) for name in DELIVERY_KEYS[1:]]
+    keys = decoded.select("event_id", *place).unionByName(delivered)
+    counts = keys.groupBy(*DELIVERY_KEYS).agg(F.count(F.lit(1)).alias("deliveries"))
+    return decoded.unionByName(counts, allowMissingColumns=True)
+
+
+def _new_messages(batch: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """The earliest message of each key whose deliveries are all in this batch."""
+    order = [name for name in ("received_at", "msg_partition", "msg_offset") if name not in keys]
+    message = F.struct(*order, *[name for name in columns if name not in [*keys, *order]])
+    here = F.col("deliveries").isNull()
+    found = batch.groupBy(*keys).agg(F.min(F.when(here, message)).alias("first"), F.count_if(here).alias("here"), F.max("deliveries").alias("all"))
+    return found.where("here = all").select(*[name if name in keys else f"first.{name}" for name in columns])
+
+
 class EventIngest:
-    """foreachBatch handler writing the event table, quarantine and partial aggregates."""
+    """Writes the event table, quarantine and partial aggregates, one micro-batch at a time."""
 
     def __init__(self, tables: EventTables, stream_id: str):
         self.tables = tables
@@ -122,42 +162,37 @@ class EventIngest:
     def _batch_key(self, epoch_id: int) -> str:
         return f"{self.stream_id}-{epoch_id:012d}"
 
-    def _write(self, df: DataFrame, path: str, key: str) -> None:
-        # Only this batch's own folder is replaced, which makes a retried batch idempotent.
-        df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={key}")
-
     def process_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        """Stores a batch of messages outside a stream with state: what was delivered is read from the tables."""
+        self.process_counted_batch(with_deliveries(batch, stored_keys(batch.sparkSession, self.tables)), epoch_id)
+
+    def process_counted_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        """Stores a batch of `with_deliveries`."""
         spark = batch.sparkSession
         key = self._batch_key(epoch_id)
-        decoded = events.decode_messages(batch).persist()
-        firsts = None
+        folder = f"{BATCH_COLUMN}={key}"
+        if not _read_or_empty(spark, self.tables.finished, FINISHED_DDL).where(F.col(BATCH_COLUMN) == key).isEmpty():
+            # Nothing is left to store, but the stream's state must still be computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        batch = batch.persist()
         try:
-            valid = decoded.where(F.col("reject_reason").isNull())
-            firsts = events.first_deliveries(valid).persist()
-            stored_ids = read_event_table(spark, self.tables).where(F.col(BATCH_COLUMN) != F.lit(key)).select("event_id")
-            # The batch is the small side, which Spark broadcasts where its size allows.
-            already = stored_ids.join(firsts.select("event_id"), "event_id", "left_semi")
-            fresh = firsts.join(already, "event_id", "left_anti").select(
-                *events.STORED_COLUMNS[:-1], F.current_timestamp().alias("consumed_at"), "received_at"
-            )
-            self._write(fresh, self.tables.events, key)
-
-            seen_bad = _read_or_empty(spark, self.tables.quarantine, QUARANTINE_DDL).where(
-                F.col(BATCH_COLUMN) != F.lit(key)
-            ).select("msg_partition", "msg_offset")
-            rejected = (
-                decoded.where(F.col("reject_reason").isNotNull())
-                .select("msg_partition", "msg_offset", "received_at", "value", F.col("reject_reason").alias("reason"))
-                .join(seen_bad, ["msg_partition", "msg_offset"], "left_anti")
-            )
-            new_rows = spark.read.parquet(f"{self.tables.events}/{BATCH_COLUMN}={key}")
+            valid = batch.where("event_id IS NOT NULL")
+            fresh = _new_messages(valid, ["event_id"], ["event_id", "event_type", "patient_id", "event_time", "value", "received_at"])
+            fresh = fresh.withColumnRenamed("value", "payload").withColumn("consumed_at", F.current_timestamp())
+            # Only this batch's own folders are replaced, which makes a retried batch idempotent.
+            fresh.select(*events.STORED_COLUMNS, "received_at").write.mode("overwrite").parquet(f"{self.tables.events}/{folder}")
+            rejected = _new_messages(
+                batch.where("event_id IS NULL"), DELIVERY_KEYS[1:], [*DELIVERY_KEYS[1:], "received_at", "value", "reject_reason"]
+            ).withColumnRenamed("reject_reason", "reason")
+            new_rows = spark.read.schema(STORED_DDL).parquet(f"{self.tables.events}/{folder}")
             vitals = events.typed_events(new_rows, "vital_sign")
-            folder = f"{BATCH_COLUMN}={key}"
+            consumed = events.consumed_counts(valid.where("deliveries IS NULL"))
             # These outputs depend only on this batch and are written side by side.
             write_tables(
                 {
                     "quarantine": (rejected, f"{self.tables.quarantine}/{folder}"),
-                    "consumed": (events.consumed_counts(valid), f"{self.tables.partials('consumed')}/{folder}"),
+                    "consumed": (consumed, f"{self.tables.partials('consumed')}/{folder}"),
                     "hourly": (events.hourly_counts(new_rows), f"{self.tables.partials('hourly')}/{folder}"),
                     "latest_vitals": (
                         events.latest_vitals(vitals),
@@ -167,10 +202,10 @@ class EventIngest:
                 },
                 mode="overwrite",
             )
+            stored = new_rows.agg(F.count(F.lit(1)).alias("stored")).withColumn("stream", F.lit(self.stream_id))
+            stored.write.mode("overwrite").parquet(f"{self.tables.finished}/{folder}")
         finally:
-            if firsts is not None:
-                firsts.unpersist()
-            decoded.unpersist()
+            batch.unpersist()
 
 
 def _vitals_partial(vitals: DataFrame) -> DataFrame:
@@ -188,6 +223,36 @@ def stream_id_for(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
 
 
+def stored_keys(spark: SparkSession, tables: EventTables) -> DataFrame:
+    """What every stored or quarantined message is known by."""
+    places = DELIVERY_KEYS[1:]
+    stored = read_event_table(spark, tables).select("event_id", *[F.lit(None).alias(name) for name in places])
+    return stored.unionByName(read_quarantine(spark, tables).select(F.lit(None).alias("event_id"), *places))
+
+
+def _stored_by_others(spark: SparkSession, tables: EventTables, stream_id: str) -> int:
+    """Events that other streams have stored."""
+    finished = _read_or_empty(spark, tables.finished, FINISHED_DDL)
+    return finished.where(F.col("stream") != stream_id).agg(F.sum("stored")).first()[0] or 0
+
+
+def _delivered_before(spark: SparkSession, tables: EventTables, stream_id: str) -> DataFrame:
+    """A stream of what was stored before this stream's first start, written at that start.
+
+    Raises ValueError if other streams have stored events since, which this one wouldn't know.
+    """
+    others = _stored_by_others(spark, tables, stream_id)
+    log = f"{tables.delivered}/{stream_id}"
+    start = published_locations(spark, log)
+    if not start:
+        start = {f"{others}": new_run_dir(log, "start")}
+        stored_keys(spark, tables).write.parquet(start[f"{others}"])
+        publish(spark, log, start)
+    if f"{others}" not in start:
+        raise ValueError("another stream has stored events since this checkpoint's first use: go on with that one's, or with a new one")
+    return spark.readStream.schema(DELIVERY_DDL).parquet(start[f"{others}"])
+
+
 def start_event_ingest(
     messages: DataFrame,
     tables: EventTables,
@@ -195,14 +260,28 @@ def start_event_ingest(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the ingestion query: a bounded drain (availableNow) or a continuous run."""
-    handler = EventIngest(tables, stream_id_for(checkpoint))
-    writer = messages.writeStream.foreachBatch(handler.process_batch).option("checkpointLocation", checkpoint)
+    """Start the ingestion query: a bounded drain (availableNow) or a continuous run.
+
+    One stream at a time may write to the tables. The state lies in RocksDB on the executors'
+    disks, with its changes kept in the checkpoint, unless the session names another store.
+    """
+    spark, stream_id = messages.sparkSession, stream_id_for(checkpoint)
+    handler = EventIngest(tables, stream_id)
+    counted = with_deliveries(messages, _delivered_before(spark, tables, stream_id))
+    writer = counted.writeStream.outputMode("update").foreachBatch(handler.process_counted_batch).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    # A query takes its settings from the session when it starts.
+    unset = {name: value for name, value in STATE_STORE.items() if name not in spark.conf.getAll}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
+    try:
+        return writer.start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def drain(messages: DataFrame, tables: EventTables, checkpoint: str) -> None:
@@ -216,30 +295,28 @@ def drain(messages: DataFrame, tables: EventTables, checkpoint: str) -> None:
 # Readers of the tables the ingestion maintains.
 
 
-def _event_table(spark: SparkSession, tables: EventTables) -> tuple[DataFrame, dict[str, list[str]]]:
-    """The event table, and the names of the files that each batch had when it was read."""
-    written = _read_or_empty(spark, tables.events, STORED_DDL)
-    files: dict[str, list[str]] = {}
-    for path in sorted(written.inputFiles()):
-        folder, name = path.split("/")[-2:]
-        files.setdefault(folder.removeprefix(f"{BATCH_COLUMN}="), []).append(name)
-    written = written.withColumn("event_date", utc_date("event_time"))
+def _within(newest: dict[str, str]) -> Column:
+    """Whether a batch is one of the given streams', up to the given one."""
+    column = F.col(BATCH_COLUMN)
+    return reduce(Column.__or__, [column.between(f"{stream}-", last) for stream, last in sorted(newest.items())], F.lit(False))
+
+
+def _event_table(spark: SparkSession, tables: EventTables) -> tuple[DataFrame, dict[str, str]]:
+    """The event table, and the newest batch of each stream in it."""
     location = published_locations(spark, tables.optimized).get("events")
-    if location is None:
-        return written, files
-    covered = {row[BATCH_COLUMN]: row["files"] for row in spark.read.parquet(f"{location}/covered").collect()}
-    # New batches, and those that were still being written or were retried, count as they now lie.
-    current = [batch for batch, names in files.items() if covered.get(batch) != names]
-    rewritten = spark.read.schema(written.schema).parquet(f"{location}/rows")
-    return (
-        rewritten.where(~F.col(BATCH_COLUMN).isin([batch for batch in current if batch in covered]))
-        .unionByName(written.where(F.col(BATCH_COLUMN).isin(current))),
-        files,
-    )
+    rewritten = {row["stream"]: row["newest"] for row in spark.read.parquet(f"{location}/newest").collect()} if location else {}
+    # Conditions on the batch column leave out whole folders, here and below.
+    finished = _read_or_empty(spark, tables.finished, FINISHED_DDL).where(~_within(rewritten))
+    newest = {row["stream"]: row["newest"] for row in finished.groupBy("stream").agg(F.max(BATCH_COLUMN).alias("newest")).collect()}
+    written = _read_or_empty(spark, tables.events, STORED_DDL).withColumn("event_date", utc_date("event_time"))
+    table = written.where(_within(newest) & ~_within(rewritten))
+    if location:
+        table = spark.read.schema(written.schema).parquet(f"{location}/rows").unionByName(table)
+    return table, rewritten | newest
 
 
 def read_event_table(spark: SparkSession, tables: EventTables) -> DataFrame:
-    """Every stored event once, with its batch and `event_date`, the UTC date of event_time.
+    """Every stored event of the finished batches once, with its batch and `event_date`, the UTC date of event_time.
 
     After `optimize_events`, filters on event_type, event_date and patient_id skip most of the table.
     """
@@ -250,16 +327,15 @@ def optimize_events(spark: SparkSession, tables: EventTables) -> None:
     """Rewrites the many small files of the event table as few, ordered by type, month, patient and time.
 
     The Parquet statistics of each file and page then tell which hold a type, a patient or a
-    span of days. Batches that the stream writes meanwhile or later are read beside the rewritten
-    rows. Readers take the rewritten rows only once all are written, so a run that stops
+    span of days. Finished batches never change, so it is enough to note the newest of each stream;
+    later ones are read beside the rewritten rows. Readers take the rewritten rows only once all are written, so a run that stops
     halfway changes nothing. The batches' own files stay, since running queries may read them.
     """
-    rows, files = _event_table(spark, tables)
+    rows, newest = _event_table(spark, tables)
     location = new_run_dir(tables.optimized, "version")
     order = ["event_type", F.trunc("event_date", "month"), "patient_id", "event_time"]
     rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{location}/rows")
-    covered = spark.createDataFrame(list(files.items()), f"{BATCH_COLUMN} string, files array<string>")
-    covered.coalesce(1).write.parquet(f"{location}/covered")
+    spark.createDataFrame(list(newest.items()), "stream string, newest string").coalesce(1).write.parquet(f"{location}/newest")
     publish(spark, tables.optimized, {"events": location})
 
 
