@@ -11,7 +11,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from wardstar.plans import analytics, events, marts, quality, reports, staging
+from wardstar.operators.checks import ForeignKeyCheck, orphans
+from wardstar.plans import analytics, events, histories, marts, quality, reports, staging
 from wardstar.sources.schemas import RAW_TABLES
 
 D = dt.date
@@ -326,3 +327,55 @@ def test_approximate_distinct_is_exact_when_small_and_close_when_large(spark):
         else:
             assert abs(got[g] - n) <= 0.05 * n
     assert got[3] == 150
+
+
+def test_patients_with_more_than_one_visit(spark):
+    visits = spark.createDataFrame(
+        [(1, Decimal("10.50")), (1, Decimal("0.25")), (2, Decimal("9.00")), (3, None), (3, None), (3, Decimal("1.00")),
+         (4, Decimal("5.00")), (4, Decimal("5.00")), (5, Decimal("1.00")), (5, Decimal("1.00")), (None, Decimal("1.00")), (None, Decimal("1.00"))],
+        "patient_id long, billing_amount decimal(12,2)",
+    )
+    patients = spark.createDataFrame(
+        [(1, "Ana", "Ruiz"), (2, "Bo", "Li"), (3, "Cy", "Day"), (4, "Di", None), (None, "No", "One")],
+        "patient_id long, first_name string, last_name string",
+    )
+    assert [tuple(r) for r in reports.repeat_patients(visits, patients).collect()] == [
+        (3, "Cy Day", 3, Decimal("1.00")), (1, "Ana Ruiz", 2, Decimal("10.75")), (4, None, 2, Decimal("10.00")),
+    ]
+
+
+def test_patient_timeline_numbers_records_of_all_sources(spark):
+    day, noon = dt.date(2025, 3, 2), dt.datetime(2025, 3, 2, 12)
+    visits = spark.createDataFrame(
+        [(10, 1, day, "cough"), (9, 1, day, None), (11, None, day, "x"), (12, 1, None, "x"), (None, 1, day, "x"), (13, 2, day, "burn")],
+        "visit_id long, patient_id long, admission_date date, diagnosis string",
+    )
+    prescriptions = spark.createDataFrame(
+        [(5, 1, 7, day), (6, 1, 8, day), (7, 1, None, dt.date(2024, 1, 1))],
+        "prescription_id long, patient_id long, medication_id long, prescribed_date date",
+    )
+    medications = spark.createDataFrame([(7, "Aspirin"), (None, "none")], "medication_id long, medication_name string")
+    events_ = spark.createDataFrame(
+        [("e2", 1, noon, "admission"), ("e1", 1, noon, "lab_result"), ("e3", 1, dt.datetime(2025, 3, 1, 23, 59), "vital_sign")],
+        "event_id string, patient_id long, event_time timestamp, event_type string",
+    )
+    found = histories.patient_timeline(visits, prescriptions, medications, events_).orderBy("patient_id", "entry_no").collect()
+    assert [(r.patient_id, r.entry_no, r.kind, r.record_id, r.title) for r in found] == [
+        (1, 1, "prescription", "7", None),
+        (1, 2, "event", "e3", "vital_sign"),
+        (1, 3, "prescription", "5", "Aspirin"),
+        (1, 4, "prescription", "6", None),
+        (1, 5, "visit", "10", "cough"),
+        (1, 6, "visit", "9", None),
+        (1, 7, "event", "e1", "lab_result"),
+        (1, 8, "event", "e2", "admission"),
+        (2, 1, "visit", "13", "burn"),
+    ]
+    assert found[2].occurred_at == dt.datetime(2025, 3, 2)
+
+
+def test_a_parent_key_serves_several_tests(spark):
+    parent = spark.createDataFrame([(1, 10), (2, 20)], "id long, code long")
+    child = spark.createDataFrame([(1, 3, 10), (4, 2, 1), (None, 3, None)], "a long, b long, c long")
+    checks = [ForeignKeyCheck(name, child, name, parent, key) for name, key in (("a", "id"), ("b", "id"), ("c", "code"))]
+    assert {tuple(r) for r in orphans(checks).select("test", "fk_value", "row_count").collect()} == {("a", 4, 1), ("b", 3, 2), ("c", 1, 1)}

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, multiset, rows_of_spark
+from wardstar import jobs
 from wardstar.plans import lake, warehouse
 from wardstar.plans.model import Warehouse
-from wardstar.sources.layers import published_locations, read_published
+from wardstar.sources.extracts import inferred_types, read_csv_inferred, read_csv_text, write_csv_extract
+from wardstar.sources.layers import published_locations
 from wardstar.sources.schemas import RAW_TABLES
 
 
@@ -73,12 +75,75 @@ def test_lake_month_reads_only_its_partition(spark):
     plan = month._jdf.queryExecution().executedPlan().toString()
     pruning = plan[plan.index("PartitionFilters"):].split("]")[0]
     assert "admission_year" in pruning and "admission_month" in pruning and "= 6)" in pruning
-    location = published_locations(spark, os.path.join(work, "lake"))["visits_enriched"]
-    full = spark.read.parquet(location)
+    full = spark.read.parquet(lake.visits_path(os.path.join(work, "lake")))
     assert month.count() == full.where("admission_year = 2024 AND admission_month = 6").count()
+    enriched = rows_of_spark(full)
 
-    # A rerun publishes a new, identical version; the earlier one is left as it was.
+    # A rerun into the same path leaves one copy of each month.
     lake.refresh_lake(spark, w.raw_tables(), os.path.join(work, "lake"), url)
-    assert published_locations(spark, os.path.join(work, "lake"))["visits_enriched"] != location
-    again = read_published(spark, os.path.join(work, "lake"), "visits_enriched")
-    assert multiset(rows_of_spark(again)) == multiset(rows_of_spark(full))
+    again = spark.read.parquet(lake.visits_path(os.path.join(work, "lake")))
+    assert multiset(rows_of_spark(again)) == multiset(enriched)
+    assert spark.read.jdbc(url, "monthly_hospital_summary").count() == summary.count()
+
+
+def test_only_changed_months_are_written_again(spark, tmp_path):
+    raw, path = Warehouse(spark, data_dir("odd")).raw_tables(), f"{tmp_path}/visits"
+
+    def refreshed(visits):
+        found = lake.refresh_visits(spark, {**raw, "hospital_visits": visits}, path).collect()
+        assert len(found) == len({r[:2] for r in found})
+        wanted = lake.visits_enriched(visits, raw["patients"], raw["doctors"], raw["hospitals"], raw["procedures"])
+        stored = spark.read.schema(lake.ENRICHED_DDL).parquet(path).select(lake.ENRICHED_COLUMNS)
+        assert multiset(rows_of_spark(stored)) == multiset(rows_of_spark(wanted))
+        return {(r.admission_year, r.admission_month): r.row_count for r in found if r.rewritten}
+
+    def files():
+        return {str(file): file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
+
+    visits = raw["hospital_visits"]
+    assert (None, None) in refreshed(visits) and refreshed(visits) == {}
+    before = files()
+    # One month moves, one loses a value, and visits without a date go.
+    changed = visits.where("admission_date IS NOT NULL").withColumns(
+        {
+            "admission_date": F.expr("IF(trunc(admission_date, 'month') = DATE'2024-03-01', add_months(admission_date, 120), admission_date)"),
+            "diagnosis": F.expr("IF(trunc(admission_date, 'month') = DATE'2023-05-01', NULL, diagnosis)"),
+        }
+    )
+    rewritten = refreshed(changed)
+    assert set(rewritten) == {(None, None), (2024, 3), (2034, 3), (2023, 5)} and rewritten[None, None] == rewritten[2024, 3] == 0
+    kept = {file: time for file, time in before.items() if not any(x in file for x in ("HIVE", "2024/admission_month=3/", "2023/admission_month=5/"))}
+    assert len(kept) < len(before) and kept.items() <= files().items()
+    assert refreshed(changed) == {}
+    assert set(refreshed(visits)) == {(None, None), (2024, 3), (2034, 3), (2023, 5)}
+    refreshed(visits.limit(0))
+
+
+def test_types_are_inferred_from_all_values(spark, tmp_path):
+    """Values made up for the test."""
+    columns = {
+        "whole": ["00501", "-9223372036854775808", None],
+        "beyond": ["9223372036854775808", "1", "+2"],
+        "padded": [" 101", "7.", "\t.5"],
+        "day": ["2024-02-29", "", "0001-01-01"],
+        "no_day": ["2024-02-30", "2024-01-01", None],
+        "flag": ["TRUE", "false", None],
+        "suffix": ["12D", "1", "1"],
+        "empty": ["", None, ""],
+        "odd, `name`": ["a\nb", '"', "1"],
+    }
+    text = spark.createDataFrame(list(zip(*columns.values())), [*columns])
+    write_csv_extract(text, f"{tmp_path}/values")
+    found = {r.column_name: r.inferred_type for r in inferred_types(read_csv_text(spark, f"{tmp_path}/values").toDF(*columns)).collect()}
+    assert [*found.values()] == ["whole", "decimal", "decimal", "date", "text", "boolean", "text", "text", "text"]
+    typed = read_csv_inferred(spark, f"{tmp_path}/values").select("whole", "padded", "day", "flag")
+    assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "date", "boolean"]
+    assert {r.whole for r in typed.collect()} == {501, -(1 << 63), None} and {r.padded for r in typed.collect()} == {101, 7, 0.5}
+
+
+def test_exported_types_beside_declared_ones(spark):
+    found = {(r.table_name, r.column_name): r for r in jobs.infer_extract_schemas(spark, data_dir("odd")).collect()}
+    assert len(found) == sum(len(spec.columns) for spec in RAW_TABLES.values())
+    assert found["hospital_visits", "room_no"].declared_type == "text" and found["hospital_visits", "room_no"].differs
+    differing = {r.declared_type for r in found.values() if r.differs}
+    assert differing == {"text"}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardstar.plans import analytics, events, histories, lake, marts, quality, reports, warehouse
 from wardstar.plans.model import Warehouse
 from wardstar.sources.extracts import read_messages
-from wardstar.sources.layers import job_dir, published_locations, write_tables
+from wardstar.sources.layers import job_dir, write_tables
 from wardstar.sources.layers import publish as publish_layer
 from wardstar.streaming import ingest, publish
 
@@ -274,11 +274,18 @@ def contract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of patients, visits and prescriptions in the raw, staging and analytics layers.
 
-    The layers are built and written once (marts from the written staging),
-    then counted from the written files.
+    Only the six staged and analytics tables are written, the latter from the former, and
+    counted from their files.
     """
-    w = Warehouse(spark, source_dir)
-    staged, built, _, _ = warehouse.build_layers(spark, w.raw_tables(), job_dir(spark, "layer_row_counts"))
+    w, root = Warehouse(spark, source_dir), job_dir(spark, "layer_row_counts")
+
+    def written(tables: dict[str, DataFrame], layer: str) -> dict[str, DataFrame]:
+        paths = write_tables({name: (df, f"{root}/{layer}/{name}") for name, df in tables.items()})
+        return {name: spark.read.parquet(path) for name, path in paths.items()}
+
+    staged = written({name: w.stg(name) for name in ("patients", "hospital_visits", "prescriptions")}, "staging")
+    built = warehouse.build_marts(spark, {**w.staged_tables(), **staged}, None)
+    built = written({name: built[name] for name in ("dim_patient", "fact_hospital_visit", "fact_prescription")}, "analytics")
     return quality.layer_row_counts(
         {
             "raw.patients": w.raw("patients"),
@@ -332,6 +339,13 @@ def export_raw_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.export_raw_extracts(spark, w.raw_tables(), job_dir(spark, "export_raw_extracts"))
 
 
+def infer_extract_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exports the raw extracts as CSV and shows where the types that their values suggest differ from the declared ones."""
+    root = job_dir(spark, "infer_extract_schemas")
+    warehouse.export_raw_extracts(spark, Warehouse(spark, source_dir).raw_tables(), root)
+    return warehouse.inferred_schemas(spark, root)
+
+
 def publish_catalog(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Staging as views and the star schema as tables of the catalog, for analysts to query by name."""
     return warehouse.publish_catalog(
@@ -371,16 +385,9 @@ def lake_month_visits(spark: SparkSession, source_dir: str, year: int | None = N
     lake.refresh_lake(spark, w.raw_tables(), f"{root}/lake")
     if year is not None and month is not None:
         return lake.read_lake_month(spark, f"{root}/lake", year, month)
-    location = published_locations(spark, f"{root}/lake")["visits_enriched"]
-    latest = (
-        spark.read.parquet(location)
-        .where(F.col("admission_year").isNotNull())
-        .select(F.max(F.col("admission_year") * 100 + F.col("admission_month")).alias("ym"))
-        .first()["ym"]
-    )
-    if latest is None:
-        return spark.read.parquet(location).where(F.lit(False)).select(lake.ENRICHED_COLUMNS)
-    return lake.read_lake_month(spark, f"{root}/lake", latest // 100, latest % 100)
+    visits = lake.read_visits(spark, f"{root}/lake")
+    latest = visits.agg(F.max(F.struct(*lake.PARTITION_COLUMNS)).alias("month")).first()["month"]
+    return lake.read_lake_month(spark, f"{root}/lake", *(latest or (None, None)))
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -61,9 +61,11 @@ def key_profiles(checks: Sequence[KeyCheck]) -> DataFrame:
     )
 
 
-def _stack_columns(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """One (test, value) row per input row and listed column, from a single pass over `df`."""
-    rows = F.array(*[F.struct(F.lit(t).alias("test"), F.col(c).cast("bigint").alias("fk_value")) for t, c in pairs])
+def _stack_columns(df: DataFrame, columns: Sequence[tuple[dict[str, str], str]]) -> DataFrame:
+    """One row per input row and listed column, with the column's labels, from a single pass over `df`."""
+    rows = F.array(
+        *[F.struct(*[F.lit(v).alias(k) for k, v in labels.items()], F.col(c).cast("bigint").alias("fk_value")) for labels, c in columns]
+    )
     return df.select(F.inline(rows)).where(F.col("fk_value").isNotNull())
 
 
@@ -72,20 +74,21 @@ def orphans(checks: Sequence[ForeignKeyCheck]) -> DataFrame:
 
     Columns: test, fk_value (bigint), row_count. One anti join serves every
     test, and each table is read once per side: all foreign keys of a child
-    table, and all tests a parent key serves, come from one pass over it.
+    table come from one pass over it, and so does a parent's key, which is sent once for all its tests.
     """
-    children: dict[int, tuple[DataFrame, list[tuple[str, str]]]] = {}
-    parents: dict[int, tuple[DataFrame, list[tuple[str, str]]]] = {}
+    children: dict[int, tuple[DataFrame, list[tuple[dict[str, str], str]]]] = {}
+    parents: dict[int, tuple[DataFrame, dict[str, str]]] = {}
     for c in checks:
-        children.setdefault(id(c.child), (c.child, []))[1].append((c.test, c.column))
-        parents.setdefault(id(c.parent), (c.parent, []))[1].append((c.test, c.key))
+        keys = parents.setdefault(id(c.parent), (c.parent, {}))[1]
+        parent = keys.setdefault(c.key, f"{[*parents].index(id(c.parent))}.{c.key}")
+        children.setdefault(id(c.child), (c.child, []))[1].append(({"test": c.test, "parent": parent}, c.column))
     values = (
-        union_all([_stack_columns(df, pairs) for df, pairs in children.values()])
-        .groupBy("test", "fk_value")
+        union_all([_stack_columns(df, columns) for df, columns in children.values()])
+        .groupBy("test", "parent", "fk_value")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
-    keys = union_all([_stack_columns(df, pairs) for df, pairs in parents.values()]).distinct()
-    return values.join(keys, ["test", "fk_value"], "left_anti")
+    found = [_stack_columns(df, [({"parent": label}, key) for key, label in keys.items()]) for df, keys in parents.values()]
+    return values.join(union_all(found).distinct(), ["parent", "fk_value"], "left_anti").drop("parent")
 
 
 def unaccepted(df: DataFrame, col: str, accepted: list[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from wardstar.operators.checks import union_all
 from wardstar.plans import marts
 from wardstar.plans.quality import contract_violations, layer_row_counts, quality_suite
 from wardstar.plans.staging import Staging
-from wardstar.sources.extracts import extract_path, read_csv_extract, read_extract, write_csv_extract
+from wardstar.sources.extracts import extract_path, inferred_types, read_csv_extract, read_csv_text, read_extract, write_csv_extract
 from wardstar.sources.layers import new_run_dir, publish, published_locations, write_tables
 from wardstar.sources.schemas import RAW_TABLES, STAGED_TABLES
 
@@ -114,6 +114,21 @@ def published_exports(export_root: str, spark: SparkSession) -> dict[str, str]:
     return published_locations(spark, f"{export_root.rstrip('/')}/raw")
 
 
+def inferred_schemas(spark: SparkSession, export_root: str) -> DataFrame:
+    """Each exported column's declared type beside the one that its values suggest.
+
+    Types are 'whole', 'decimal', 'date', 'boolean' and 'text'; see `sources.extracts.inferred_types`.
+    """
+    kinds = {"bigint": "whole", "int": "whole", "date": "date", "boolean": "boolean", "string": "text"}
+    parts = []
+    for name, path in published_exports(export_root, spark).items():
+        declared = [(column, kinds.get(kind, "decimal")) for column, kind in RAW_TABLES[name].columns]
+        declared = spark.createDataFrame(declared, "column_name string, declared_type string")
+        found = declared.join(inferred_types(read_csv_text(spark, path)), "column_name", "left")
+        parts.append(found.select(F.lit(name).alias("table_name"), "column_name", "declared_type", F.coalesce("inferred_type", F.lit("text")).alias("inferred_type")))
+    return union_all(parts).withColumn("differs", F.col("declared_type") != F.col("inferred_type"))
+
+
 def publish_catalog(spark: SparkSession, raw: dict[str, DataFrame], run: str, as_of: dt.date | None = None) -> DataFrame:
     """Publish staging as views (schema staging) and the star schema as tables (schema analytics).
 

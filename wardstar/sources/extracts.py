@@ -9,7 +9,7 @@ reads only the columns a plan needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.sources.schemas import EVENT_MESSAGE_DDL, RAW_TABLES, TableSpec
@@ -60,14 +60,54 @@ def read_csv_extract(spark: SparkSession, path: str, spec: TableSpec) -> DataFra
     return spark.read.schema(spec.schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Headed CSV without a declared schema: every column is text."""
+    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+
+
+def _column(name: str) -> Column:
+    quoted = name.replace("`", "``")
+    return F.col(f"`{quoted}`")
+
+
+def inferred_types(text: DataFrame) -> DataFrame:
+    """(column_name, inferred_type) of the text columns of `text`, from all their values, in one pass.
+
+    The type is the first that fits every value that is neither NULL nor empty: 'whole'
+    (of 64 bits), 'decimal', 'date' (yyyy-mm-dd), 'boolean', else 'text', also for a column
+    without values. So codes with leading zeros (zip 00501) look whole.
+    """
+
+    def profile(name: str) -> Column:
+        value = F.nullif(_column(name), F.lit(""))
+        fits = {
+            "whole": value.rlike(r"^[+-]?\d+$") & value.try_cast("bigint").isNotNull(),
+            "decimal": value.rlike(r"^[ \t]*[+-]?(\d+\.?\d*|\.\d+)[ \t]*$"),
+            "date": value.rlike(r"^\d{4}-\d{2}-\d{2}$") & value.try_cast("date").isNotNull(),
+            "boolean": F.lower(value).isin("true", "false"),
+        }
+        # No type fits a column without values, as bool_and is then NULL.
+        fits_all = {kind: F.bool_and(F.when(value.isNotNull(), fit)) for kind, fit in fits.items()}
+        first = F.coalesce(*[F.when(fit, F.lit(kind)) for kind, fit in fits_all.items()], F.lit("text"))
+        return F.struct(F.lit(name).alias("column_name"), first.alias("inferred_type"))
+
+    return text.agg(F.array(*map(profile, text.columns)).alias("columns")).select(F.inline("columns"))
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with column names from the header and types inferred from the values.
+    """CSV with column names from the header and types inferred from all values, which takes a pass of its own.
 
-    Inference costs an extra pass over the data and turns text codes with
-    leading zeros (zip 00501) into numbers; prefer the declared-schema readers
-    for warehouse loads.
+    Prefer the declared-schema readers for warehouse loads.
     """
-    return spark.read.options(header="true", inferSchema="true", escape='"', multiLine="true").csv(path)
+    text = read_csv_text(spark, path)
+    kinds = {"whole": "bigint", "decimal": "double", "date": "date", "boolean": "boolean", "text": "string"}
+    types = {row.column_name: kinds[row.inferred_type] for row in inferred_types(text).collect()}
+    return text.select(
+        [
+            _column(name) if types[name] == "string" else F.nullif(_column(name), F.lit("")).cast(types[name]).alias(name)
+            for name in text.columns
+        ]
+    )
 
 
 def read_extract(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
