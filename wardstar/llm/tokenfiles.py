@@ -18,7 +18,6 @@ separator behind each row, here an empty skippable frame, which decompressors pa
 
 from __future__ import annotations
 
-import functools
 import math
 import os
 import struct
@@ -30,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -98,18 +98,19 @@ class TokenFile:
         return [x for k in frames for x in self.frame(int(k)) if x[0] in wanted]
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> PartEncoder:
-    """Kept for the next tasks of the same Python worker, with the words it has learned."""
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokens = tokenizer.get_vocab(with_added_tokens=True)
-    opens = np.zeros(max(tokens.values()) + 1, bool)
-    opens[[i for token, i in tokens.items() if token.startswith("Ġ")]] = True
-    return PartEncoder(lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, opens)
+def _encoder(kept: dict) -> PartEncoder:
+    """Kept in `kept` for the next tasks of the same Python worker, with the words it has learned."""
+    if "encoder" not in kept:
+        tokenizer = Tokenizer.from_str(kept["vocabulary"])
+        tokens = tokenizer.get_vocab(with_added_tokens=True)
+        opens = np.zeros(max(tokens.values()) + 1, bool)
+        opens[[i for token, i in tokens.items() if token.startswith("Ġ")]] = True
+        kept["encoder"] = PartEncoder(lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, opens)
+    return kept["encoder"]
 
 
-def _rows(vocabulary: str, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row per frame of the partition's documents, then its seek table."""
+def _rows(shared: Broadcast[dict], end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row per frame of the partition's documents, then its seek table. `shared` holds the vocabulary."""
     last = struct.pack("<I", end)
 
     def row(data: bytes) -> pa.RecordBatch:
@@ -117,7 +118,7 @@ def _rows(vocabulary: str, end: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
         return pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.string(), 1, [None, size, pa.py_buffer(data)])], ["value"])
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, doc_ids, counts, frames, held, size = _encoder(vocabulary), [], [], [], [], 0
+        encode, doc_ids, counts, frames, held, size = _encoder(shared.value), [], [], [], [], 0
         for batch in batches:
             part = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()) // AT_ONCE
             for at in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1) if len(part) else []:
@@ -145,7 +146,7 @@ def _rows(vocabulary: str, end: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
 def write_token_files(docs: DataFrame, vocabulary_file: str, path: str, end: int = END) -> None:
     """Writes the ids of all texts of `docs` (integer doc_id, text) under `path`, in ascending order of doc_id.
 
-    The order holds within a file and from file to file by name. Every document
+    The order holds within a file and from file to file by number. Every document
     ends with the id `end`, also a NULL or empty text. Rows without a doc_id come
     first, under `NO_ID`, and are read back without one.
     """
@@ -154,8 +155,12 @@ def write_token_files(docs: DataFrame, vocabulary_file: str, path: str, end: int
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     files = max(8, math.ceil(size / FILE_BYTES))
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
-    rows = docs.select(doc_id, "text").repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
-    frames = rows.mapInArrow(_rows(vocabulary, end), "value string")
+    # Any number of rows can lack a doc_id, so they are dealt over files by their texts.
+    deal = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("deal")
+    rows = docs.select(doc_id, "text", deal).repartitionByRange(files, "doc_id", "deal").sortWithinPartitions("doc_id", "deal", "text")
+    # A worker process keeps the value of a broadcast from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
+    frames = rows.select("doc_id", "text").mapInArrow(_rows(shared, end), "value string")
     frames.write.option("lineSep", SEPARATOR.decode()).option("compression", "none").text(path)
 
 
@@ -197,7 +202,8 @@ def token_file_contents(spark: SparkSession, source_dir: str, tokenizer_dir: str
     rows = spark.read.parquet(f"{path}-read")
     # One row per file.
     totals = rows.groupBy("path").agg(F.sum("n_tokens").alias("total"))
-    earlier = F.coalesce(F.sum("total").over(Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    in_order = Window.orderBy(F.length("path"), "path")  # part-99999 comes before part-100000
+    earlier = F.coalesce(F.sum("total").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return rows.join(totals.select("path", earlier.alias("earlier")), "path").select(
         "doc_id", (F.col("start") + F.col("earlier")).alias("start"), "n_tokens", "ids_crc32"
     )
