@@ -45,51 +45,54 @@ def _cells(counts: list[tuple[int, int, int]], start: tuple[int, int]) -> list[t
     return found
 
 
-def find_borders(rows: DataFrame, parts: int, tolerance: float = 0.001) -> list[Border]:
+def find_borders(rows: DataFrame, parts: int, tolerance: float = 0.001, each: int = 1) -> list[Border]:
     """The borders that cut `rows` (key, tie: long; size: long) into `parts` of nearly equal size.
 
-    Each is within `tolerance` of a part's mean size, or as near as the rows
+    Every `each`-th lies within `tolerance` of a part's mean size, or as near as the rows
     allow: next to one key's rows, or for a key that many rows share, within
-    1/4096 of its tie-breakers.
+    1/4096 of its tie-breakers. The others are at most half a part off, so that most follow from the first counts.
     """
     sums = F.count("*").alias("n"), F.sum("size").alias("held")
     low, high, total = rows.agg(F.min("key"), F.max("key"), F.sum("size")).first()
     if total is None:
         return [Border(0)] * (parts - 1)
-    open_targets, done = {k: total * k / parts for k in range(1, parts)}, {}
+    targets, done = {k: total * k / parts for k in range(1, parts)}, {}
     shift = max(0, (high - low).bit_length() - FIRST_BITS)
     counted = rows.groupBy(F.shiftright("key", shift).alias("cell")).agg(*sums).collect()
-    groups = {None: _cells([tuple(row) for row in counted], (0, 0))}
+    # Per cell of the last round that borders fall into: these borders, and its finer counts.
+    searched = [(list(targets), _cells([tuple(row) for row in counted], (0, 0)))]
     while True:
         inside: dict[int, list[int]] = {}
         starts = {}
-        for k, target in open_targets.items():
-            cells = next(c for c in reversed(list(groups.values())) if c[0][1][1] <= target)
-            cell, below, upto = cells[bisect_right([c[1][1] for c in cells], target) - 1]
-            near = min((below, cell), (upto, cell + 1), key=lambda x: abs(x[0][1] - target))
-            if abs(near[0][1] - target) <= tolerance * total / parts:
-                done[k] = Border(near[1] << shift, FIRST_TIE, *near[0])
-            else:
-                inside.setdefault(cell, []).append(k)
-                starts[cell] = below
-        open_targets = {k: open_targets[k] for ks in inside.values() for k in ks}
+        for borders, cells in searched:
+            sizes = [below[1] for _, below, _ in cells]
+            for k in borders:
+                cell, below, upto = cells[max(0, bisect_right(sizes, targets[k]) - 1)]
+                near = min((below, cell), (upto, cell + 1), key=lambda x: abs(x[0][1] - targets[k]))
+                if abs(near[0][1] - targets[k]) <= (0.5 if k % each else tolerance) * total / parts:
+                    done[k] = Border(near[1] << shift, FIRST_TIE, *near[0])
+                else:
+                    inside.setdefault(cell, []).append(k)
+                    starts[cell] = below
         if not inside or not shift:
             break
         finer = max(0, shift - MORE_BITS)
         part = rows.where(F.shiftright("key", shift).isin(list(inside)))
-        counted = part.groupBy(F.shiftright("key", finer).alias("cell")).agg(*sums).collect()
-        groups = {}
-        for cell in sorted(inside):
-            own = [tuple(row) for row in counted if row["cell"] >> (shift - finer) == cell]
-            groups[cell] = _cells(own, starts[cell])
+        found: dict[int, list[tuple]] = {cell: [] for cell in inside}
+        for row in part.groupBy(F.shiftright("key", finer).alias("cell")).agg(*sums).collect():
+            found[row["cell"] >> (shift - finer)].append(tuple(row))
+        searched = [(inside[cell], _cells(counts, starts[cell])) for cell, counts in found.items()]
         shift = finer
     if inside:  # borders among the rows of one key
         part = rows.where(F.col("key").isin(list(inside))).groupBy("key", F.shiftright("tie", 52).alias("cell")).agg(*sums).collect()
+        found = {key: [] for key in inside}
+        for row in part:
+            found[row["key"]].append((row["cell"], row["n"], row["held"]))
         for key, ks in inside.items():
-            cells = _cells([(row["cell"], row["n"], row["held"]) for row in part if row["key"] == key], starts[key])
+            cells = _cells(found[key], starts[key])
             edges = [(cells[0][1], Border(key, FIRST_TIE, *cells[0][1])), *((c[2], Border(key, c[0] + 1, *c[2])) for c in cells)]
             for k in ks:
-                done[k] = min(edges, key=lambda x: abs(x[0][1] - open_targets[k]))[1]
+                done[k] = min(edges, key=lambda x: abs(x[0][1] - targets[k]))[1]
     return [done[k] for k in sorted(done)]
 
 
@@ -119,7 +122,7 @@ def shard(docs: DataFrame, key: str, size: Column, shards: int, tolerance: float
     rows = docs.select(order.alias("key"), tie.alias("tie"), size.cast("long").alias("size"))
     total = rows.agg(F.sum("size")).first()[0] or 0
     each = max(1, math.ceil(total / shards / RANGE_BYTES))
-    borders = find_borders(rows, shards * each, tolerance)
+    borders = find_borders(rows, shards * each, tolerance * each, each)
     before = [0, *(border.rows for border in borders)]
     before = F.array(*(F.lit(n - before[k - k % each]).cast("long") for k, n in enumerate(before)))
     part = _range_of(order, F.shiftright(tie, 52), borders)
