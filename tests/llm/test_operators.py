@@ -184,3 +184,29 @@ def test_neighbours(spark):
         right += len(set(np.lexsort((np.arange(400), -score))[:10].tolist()) & set(found[k]))
     assert right >= 0.9 * 200
     assert neighbours.nearest(data.limit(0), F.lit(True)).count() == 0
+
+
+def test_many_borders_are_found_from_few_counts(spark):
+    rows = spark.range(400_000).select((F.col("id") * F.col("id")).alias("key"), F.lit(0).cast("long").alias("tie"), (F.col("id") % 7 + 1).alias("size"))
+    total = rows.agg(F.sum("size")).first()[0]
+    borders = sharding.find_borders(rows, 4000, 0.01, each=100)
+    assert len(borders) == 3999 and borders == sorted(borders)
+    off = [abs(border.size - total * k / 4000) * 4000 / total for k, border in enumerate(borders, 1)]
+    assert max(off) <= 0.5 and max(off[99::100]) <= 0.07  # a row is 0.07 of a part at most
+
+
+def test_toxicity_of_very_long_texts(spark):
+    """Made-up marker words stand for insults; the driver sees only counts and telling features."""
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(["lorem", "ipsum", "dolor", "amet", "sit"], k=30)) + (" grobnak zurf" if k % 4 == 0 else "") for k in range(200)]
+    texts[:3] = [f"{rng.randbytes(300_000).hex()} {text}" for text in texts[:3]]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "x"), (500, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(150)] + [(None, 1), (160, None), (999, 1)], "doc_id long, toxic int")
+    model = toxicity.learn(docs, labels)
+    rows = [toxicity._distinct(t.encode()) for t in texts[:150]]
+    assert np.allclose(model.weights, toxicity.fit(rows, np.array([int(k % 4 == 0) for k in range(150)]), 38 / 151).weights, atol=1e-4)
+    found = {r["doc_id"]: r["score"] for r in toxicity.rate(docs, model).collect()}
+    assert [found[k] >= 0.5 for k in range(150, 200)] == [k % 4 == 0 for k in range(150, 200)]
+    assert found[500] == toxicity.score(model, b"")
+    empty = toxicity.learn(docs, labels.limit(0))
+    assert toxicity.rate(docs.limit(0), empty).count() == 0

@@ -8,7 +8,7 @@ count at once, and the regression only corrects them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstar.sources.layers import job_dir
+
 #: Bytes in an n-gram, bits of a feature's number, bytes of text whose n-grams are made at once.
 SIZES = (5, 7)
 BITS = 20
@@ -48,24 +50,36 @@ def features(text: bytes, size: int) -> Iterator[np.ndarray]:
         yield ((grams + np.uint64(size)) * _SPREAD >> np.uint64(64 - BITS)).astype(np.int32)
 
 
-def fit(rows: list[np.ndarray], toxic: np.ndarray, share: float, steps: int = 300, penalty: float = 1e-2) -> Classifier:
+def _telling(counts: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that tell most between the classes, and their log-count ratios, from how many documents of each hold them."""
+    seen = (counts + 1) / (documents[:, None] + 2)
+    ratio = np.log(seen[1] / seen[0])
+    telling = np.abs(ratio) * np.abs(seen[1] - seen[0]) ** 0.5 * (counts.sum(axis=0) >= 3)
+    best = np.sort(np.argpartition(-telling, FEATURES)[:FEATURES])
+    return best, ratio[best]
+
+
+def _prior(share: float) -> float:
+    share = min(max(share, 1e-3), 1 - 1e-3)
+    return float(np.log(share / (1 - share)))
+
+
+def fit(rows: list[np.ndarray], toxic: np.ndarray, share: float) -> Classifier:
     """Fits to the distinct features of some texts and their labels; `share` of all texts are toxic.
 
     Without texts of both classes, every score is `share`.
     """
-    share = min(max(share, 1e-3), 1 - 1e-3)
-    prior = float(np.log(share / (1 - share)))
     if len(np.unique(toxic)) < 2:
-        return Classifier(np.zeros(1 << BITS, np.float32), prior)
+        return Classifier(np.zeros(1 << BITS, np.float32), _prior(share))
     counts = np.zeros((2, 1 << BITS))
     for row, label in zip(rows, toxic, strict=True):
         counts[label, row] += 1
-    seen = (counts + 1) / (np.bincount(toxic, minlength=2)[:, None] + 2)
-    ratio = np.log(seen[1] / seen[0])
-    telling = np.abs(ratio) * np.abs(seen[1] - seen[0]) ** 0.5 * (counts.sum(axis=0) >= 3)
-    best = np.sort(np.argpartition(-telling, FEATURES)[:FEATURES])
-    ratio = ratio[best]
-    held = [np.searchsorted(best, row[np.isin(row, best)]) for row in rows]
+    best, ratio = _telling(counts, np.bincount(toxic, minlength=2))
+    return _fit_telling([np.searchsorted(best, row[np.isin(row, best)]) for row in rows], toxic, share, best, ratio)
+
+
+def _fit_telling(held: list[np.ndarray], toxic: np.ndarray, share: float, best: np.ndarray, ratio: np.ndarray, steps: int = 300, penalty: float = 1e-2) -> Classifier:
+    """Fits to the places in `best` of the features that each text holds."""
     at, row = np.concatenate(held), np.repeat(np.arange(len(held)), [len(x) for x in held])
     weight, bias, balance = np.zeros(len(best)), 0.0, np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
     mean, spread = np.zeros(len(best) + 1), np.zeros(len(best) + 1)
@@ -78,7 +92,7 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, share: float, steps: int = 30
         weight, bias = weight - move[:-1], bias - move[-1]
     weights = np.zeros(1 << BITS, np.float32)
     weights[best] = weight * ratio
-    return Classifier(weights, bias + prior)
+    return Classifier(weights, bias + _prior(share))
 
 
 def score(classifier: Classifier, text: bytes) -> float:
@@ -91,31 +105,61 @@ def score(classifier: Classifier, text: bytes) -> float:
     return float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
 
 
-def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _distinct(text: bytes | None) -> np.ndarray:
+    parts = [np.unique(x) for size in SIZES for x in features(text or b"", size)]
+    return np.unique(np.concatenate(parts)) if parts else np.zeros(0, np.int32)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of the partition's texts of each class hold each feature; the number past the last stands for all texts."""
+    counts = np.zeros((2, (1 << BITS) + 1), np.int64)
     for batch in batches:
-        for text, label in zip(batch["text"], batch["toxic"], strict=True):
-            parts = [np.unique(x) for size in SIZES for x in features(text.as_py() or b"", size)]
-            found = np.unique(np.concatenate(parts)) if parts else np.zeros(0, np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array([found.astype("<i4").tobytes()]), pa.array([label.as_py()], pa.int32())], ["features", "toxic"])
+        for text, label in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
+            counts[label, _distinct(text.as_py())] += 1
+            counts[label, -1] += 1
+    toxic, feature = np.nonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(toxic, pa.int32()), pa.array(feature, pa.int32()), pa.array(counts[toxic, feature])], ["toxic", "feature", "n"])
+
+
+def _hold(best: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Which of the features `best` each text holds, as their places there."""
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.flatnonzero(np.isin(best, _distinct(text.as_py()))).astype("<i4").tobytes() for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch["toxic"]], ["held", "toxic"])
+
+    return held
 
 
 def learn(docs: DataFrame, labels: DataFrame, per_class: int = 1750) -> Classifier:
     """Fits to about `per_class` labelled documents of each class, picked by the hash of their doc_id.
 
     `docs` has doc_id and text, `labels` doc_id and toxic (0 or 1; other rows are
-    ignored). At most 2^20 feature numbers of a document reach the driver.
+    ignored). What reaches the driver is bounded, however long the texts: a count for each
+    feature and class, and for each of these documents at most `FEATURES` places.
     """
     labels = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL")
     counts = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
+    toxic_share = counts.get(1, 0) / max(1, sum(counts.values()))
     if len(counts) < 2:
-        return fit([], np.zeros(0, np.int64), float(bool(counts.get(1))))
+        return fit([], np.zeros(0, np.int64), toxic_share)
     share = F.when(F.col("toxic") == 1, per_class / counts[1]).otherwise(per_class / counts[0])
     chosen = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30) < share).select("doc_id", "toxic")
     # As many rows as the sample, whatever the size of the corpus.
     rows = docs.select("doc_id", F.col("text").cast("binary")).join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int"))
-    found = rows.mapInArrow(_distinct, "features binary, toxic int").toArrow()
-    found = sorted(zip(found["features"].to_pylist(), found["toxic"].to_pylist(), strict=True))
-    return fit([np.frombuffer(x, "<i4") for x, _ in found], np.array([y for _, y in found], np.int64), counts[1] / sum(counts.values()))
+    path = f"{job_dir(docs.sparkSession, 'toxicity')}/sample"
+    rows.write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    found = rows.mapInArrow(_count, "toxic int, feature int, n long").groupBy("toxic", "feature").agg(F.sum("n").alias("n")).toArrow()
+    held = np.zeros((2, (1 << BITS) + 1))
+    held[found["toxic"].to_numpy(), found["feature"].to_numpy()] = found["n"].to_numpy()
+    if not held[:, -1].all():
+        return fit([], np.zeros(0, np.int64), toxic_share)
+    best, ratio = _telling(held[:, :-1], held[:, -1])
+    found = rows.mapInArrow(_hold(best), "held binary, toxic int").toArrow()
+    found = sorted(zip(found["held"].to_pylist(), found["toxic"].to_pylist(), strict=True))
+    return _fit_telling([np.frombuffer(x, "<i4") for x, _ in found], np.array([y for _, y in found], np.int64), toxic_share, best, ratio)
 
 
 def rate(docs: DataFrame, classifier: Classifier) -> DataFrame:
