@@ -25,7 +25,7 @@ from wardstar.sources.layers import job_dir
 #: UTF-8 bytes of text in a block of the index.
 BLOCK_BYTES = 8 << 20
 #: UTF-8 bytes of test items that are searched for in one pass over the index.
-PASS_BYTES = 32 << 20
+PASS_BYTES = 8 << 20
 #: Candidate positions that are intersected at once.
 CANDIDATES = 1 << 20
 _LOWER = np.arange(256, dtype=np.uint8)

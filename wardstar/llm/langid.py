@@ -157,8 +157,8 @@ def predict(network: Network, texts: list[str | None]) -> tuple[list[str], np.nd
     return best, np.where(known, total.max(axis=1), 0.0)
 
 
-def learn_languages(docs: DataFrame, per_language: int = 300, characters: int = 1500) -> Network:
-    """Trains on `docs` (doc_id, text, lang): about `per_language` documents of each language, a part of each.
+def learn_languages(docs: DataFrame, per_language: int = 300) -> Network:
+    """Trains on `docs` (doc_id, text, lang): about `per_language` whole documents of each language.
 
     Rows are picked by the hash of their doc_id. Rows without a text or language are ignored.
     """
@@ -168,8 +168,7 @@ def learn_languages(docs: DataFrame, per_language: int = 300, characters: int =
         return Network.fresh([], np.random.default_rng(0))
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)))[F.col("lang")]
     chance = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
-    start = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.greatest(F.lit(1), F.length("text") - characters)) + 1
-    sample = docs.where(chance < share).select("doc_id", "lang", F.col("text").substr(start.cast("int"), F.lit(characters)).alias("text"))
+    sample = docs.where(chance < share).select("doc_id", "lang", "text")
     rows = sorted(sample.collect(), key=lambda row: (str(row["doc_id"]), row["text"], row["lang"]))
     return train([row["text"] for row in rows], [row["lang"] for row in rows])
 

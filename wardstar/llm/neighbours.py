@@ -31,7 +31,7 @@ BLOCK = 4_096
 #: A vector is on at most so many lists, whose centroids are at most so much farther than its nearest.
 COPIES, BORDER = 4, 1.03
 #: A query reads at most so many lists, whose centroids are at most so much farther than its nearest.
-READ, REACH = 512, 1.18
+READ, REACH = 512, 1.13
 #: Lists that a query reads however far they are.
 LEAST = 6
 _LINKS, _STEP = 16, 16

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -128,9 +129,7 @@ class PieceEncoder:
         if (ids == self.unknown).any():
             pieces = self.processor.encode(text, out_type="immutable_proto").pieces
             sizes = np.array([len(piece.piece.encode()) if piece.id == self.unknown else self.sizes[piece.id] for piece in pieces])
-        ends = source[np.minimum(np.cumsum(sizes), len(normal))]
-        ends[-1:] = len(text.encode())
-        return ends.astype(np.int32)
+        return source[np.minimum(np.cumsum(sizes), len(normal))].astype(np.int32)
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
@@ -201,17 +200,17 @@ def _digests(model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                     ends, ids = encoder.ends(text, ids), ids.tolist()
                     listed = hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
                     decoded = hashlib.sha256(encoder.processor.decode(ids).encode()).hexdigest()
-                    out.append((len(ids), listed, decoded, int(ends[-1]) if ids else 0))
+                    out.append((len(ids), listed, decoded, zlib.crc32(ends.astype("<i4").tobytes())))
                 columns = [list(x) for x in zip(*out, strict=True)]
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], *map(pa.array, columns)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "n_bytes"])
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], *map(pa.array, columns)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "spans_crc32"])
 
     return digested
 
 
 def round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Digests of every document's SentencePiece ids and of the text they decode to, and the bytes its spans cover."""
+    """Digests of every document's SentencePiece ids of the text they decode to, and of where its pieces end in the text."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL), "rb") as file:
         model = file.read()
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", F.col("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(_digests(model), f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string, n_bytes long")
+    return docs.mapInArrow(_digests(model), f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string, spans_crc32 long")
