@@ -12,8 +12,8 @@ _RUN = re.compile(" (?<=[\\s▁] )")
 _BORDER = re.compile("(?<=[^\\s▁]) ")
 #: Longer parts, and texts with fewer repeats than that, gain nothing from being kept.
 LONGEST = 64
-KEPT = 300_000
-AT_ONCE = 5_000
+KEPT = 500_000
+AT_ONCE = 500
 _BEFORE = "."
 
 
