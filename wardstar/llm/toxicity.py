@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from wardstar.sources.layers import job_dir
 
 #: Bytes in an n-gram, bits of a feature's number, bytes of text whose n-grams are made at once.
-SIZES = (5, 7)
+SIZES = (4,)
 BITS = 20
 AT_ONCE = 2 << 20
-#: Features that a classifier keeps: those that tell most between the classes.
-FEATURES = 1_000
+#: Features that a classifier keeps: those that tell most between the classes. This and `SIZES` had
+#: the least loss in a cross-validation over training rows.
+FEATURES = 3_000
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
