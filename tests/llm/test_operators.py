@@ -68,6 +68,13 @@ def test_repeats(docs, rows):
     assert substrings.remove_repeats(docs.limit(0), 13).count() == 0
 
 
+def test_windows_that_share_one_of_two_hashes():
+    keys = np.array([[5, 5, 5, 1, 7], [2, 1, 2, 9, 0]], np.uint64)
+    found, place = substrings.distinct_columns(keys)
+    assert found.tolist() == [[1, 5, 5, 7], [9, 1, 2, 0]] and place.tolist() == [2, 1, 2, 0, 3]
+    assert [x.size for x in substrings.distinct_columns(keys[:, :0])] == [0, 0]
+
+
 def test_benchmark_passages(spark, docs, rows):
     tests = spark.createDataFrame([(1, rows[2][1]), (2, "w1"), (3, None), (4, "?"), (5, "none such words")], "item_id int, text string")
     wanted = [text.split() for text in (rows[2][1], "w1", "none such words")]
@@ -151,6 +158,20 @@ def test_texts_without_any_known_language_stay(spark):
     assert {tuple(r) for r in corpus_pipeline.with_language(spark, docs, "").collect()} == {(1, "kalo mita", None), (2, "ß 1", None)}
 
 
+def test_all_stages_of_the_pipeline(spark, tmp_path):
+    """Made-up documents, of which one has no letter, one is a copy, one shares a passage and one holds a test item."""
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(6)]
+    passage, item = " ".join(texts[0].split()[10:40]), " ".join(texts[5].split()[20:35])
+    texts = [texts[0], "12 34", None, texts[1], texts[1], f"{texts[2]} {passage} {texts[3]}", f"{texts[4]} {item}"]
+    rows = [(k, text, "en", "web", len(text or "")) for k, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("t1", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = {r["doc_id"]: r["text"].split() for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    cut = [w for w in texts[5].split() if w not in passage.split()]
+    assert found == {0: texts[0].split(), 3: texts[3].split(), 5: cut}
+
+
 def test_toxicity():
     """Made-up marker words stand for insults."""
     rng = random.Random(2)

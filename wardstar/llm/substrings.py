@@ -10,6 +10,7 @@ length, each batch sends every distinct window hash once, and gets back those th
 batches have too, so a passage that a third of the documents share costs one entry per
 batch. At the shorter lengths a window of `min_words` sends only the smallest hash inside
 it: equal windows have equal smallest hashes, and neighbours mostly share theirs.
+At the last length two hashes of 64 bits each tell whether windows are equal.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from wardstar.llm.words import window_hashes, word_hashes, word_spans
 
 #: UTF-8 bytes of text in a batch, on average.
 BATCH_BYTES = 8 << 20
+#: UTF-8 bytes of text whose hashes meet in one bucket, on average.
+BUCKET_BYTES = 16 << 20
 #: The search starts at windows of about this many words.
 FIRST_WORDS = 8
 NO_DOCUMENT = np.iinfo(np.int64).max
@@ -73,69 +76,87 @@ class Words:
             have += step
         return least[self.windows]
 
+    def keys(self, length: int) -> np.ndarray:
+        """What each window is known by at a length, as a column: at the last one, two hashes of all its words."""
+        if length < self.min_words:
+            return self.smallest(length)[None]
+        again = word_hashes(self.data, self.starts, self.ends, seed=1)
+        return np.stack([window_hashes(hashes, length)[self.windows] for hashes in (self.hashes, again)])
+
+
+def distinct_columns(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of `keys` in ascending order, and the place of each column among them."""
+    order = np.argsort(keys[0])
+    apart = keys[:, order[1:]] != keys[:, order[:-1]]
+    if (apart.any(axis=0) & ~apart[0]).any():  # only then does the order of the other rows count
+        order = np.lexsort(keys[::-1])
+        apart = keys[:, order[1:]] != keys[:, order[:-1]]
+    new = np.append(np.ones(min(1, len(order)), bool), apart.any(axis=0))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return keys[:, order[new]], place
+
+
+def _least(place: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The smallest of the ids at each place."""
+    least = np.full(place.max(initial=-1) + 1, NO_DOCUMENT)
+    np.minimum.at(least, place, ids)
+    return least
+
 
 def _local_firsts(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct hashes of the windows' runs, the smallest doc_id of each, if it has several documents; each window's place."""
-    hashes, place = np.unique(words.smallest(length), return_inverse=True)
+    """Distinct keys of the windows, the smallest doc_id of each, if it has several documents; each window's place."""
+    keys, place = distinct_columns(words.keys(length))
     ids = words.ids[words.doc[words.windows]]
-    first, last = np.full(len(hashes), NO_DOCUMENT), np.full(len(hashes), -1 - NO_DOCUMENT)
-    np.minimum.at(first, place, ids)
-    np.maximum.at(last, place, ids)
-    return hashes, first, first != last, place
+    first = _least(place, ids)
+    return keys, first, first != -1 - _least(place, -1 - ids), place
 
 
-def _send(batch: int, hashes: np.ndarray, firsts: np.ndarray, buckets: int) -> pa.Table:
-    """One row per bucket of hashes, which are in ascending order."""
-    bucket = (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+def _send(batch: int, keys: np.ndarray, firsts: np.ndarray, buckets: int) -> pa.Table:
+    """One row per bucket of keys, which are in ascending order."""
+    bucket = (keys[0] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1.0)), len(bucket))
     parts = list(zip(cuts[:-1], cuts[1:], strict=True))
+    rows = np.ascontiguousarray(keys.T)
     return pa.table(
         {
             "bucket": pa.array([int(bucket[i]) for i, _ in parts], pa.int32()),
             "batch": pa.array([batch] * len(parts), pa.int32()),
-            "hashes": pa.array([hashes[i:j].tobytes() for i, j in parts], pa.binary()),
+            "hashes": pa.array([rows[i:j].tobytes() for i, j in parts], pa.binary()),
             "firsts": pa.array([firsts[i:j].tobytes() for i, j in parts], pa.binary()),
         }
     )
 
 
-def _numbers(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(x, kind) for x in column.to_pylist()]
-
-
-def _meet(table: pa.Table) -> pa.Table:
-    """Sends each batch the hashes that others have too, with the smallest doc_id that holds each."""
-    parts = _numbers(table["hashes"], np.uint64)
-    hashes, owner = np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(x) for x in parts])
-    order = np.argsort(hashes, kind="stable")
-    hashes, owner = hashes[order], owner[order]
-    same = np.diff(hashes) == 0
-    keep = np.append(same, False) | np.append(False, same)
-    hashes, owner, order = hashes[keep], owner[keep], order[keep]
-    firsts = np.concatenate(_numbers(table["firsts"], np.int64))
-    if len(firsts) and len(hashes):
-        heads = np.flatnonzero(np.append(True, np.diff(hashes) != 0))
-        firsts = np.repeat(np.minimum.reduceat(firsts[order], heads), np.diff(np.append(heads, len(hashes))))
-    by = np.argsort(owner, kind="stable")
-    cuts = np.searchsorted(owner[by], np.arange(len(parts) + 1))
-    spans = [(k, by[i:j]) for k, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if j > i]
-    batches = table["batch"].to_pylist()
-    return pa.table(
-        {
-            "bucket": pa.array([0] * len(spans), pa.int32()),
-            "batch": pa.array([batches[k] for k, _ in spans], pa.int32()),
-            "hashes": pa.array([hashes[at].tobytes() for _, at in spans], pa.binary()),
-            "firsts": pa.array([firsts[at].tobytes() if len(firsts) else b"" for _, at in spans], pa.binary()),
-        }
-    )
+def _received(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of `width` hashes in the rows of a table, as columns, and their smallest doc_ids, if sent."""
+    hashes, firsts = (b"".join(table[name].to_pylist()) for name in ("hashes", "firsts"))
+    return np.frombuffer(hashes, np.uint64).reshape(-1, width).T, np.frombuffer(firsts, np.int64)
+
+
+def _meet(width: int) -> Callable[[pa.Table], pa.Table]:
+    """Sends each batch the keys that others have too, with the smallest doc_id that holds each."""
 
+    def met(table: pa.Table) -> pa.Table:
+        keys, firsts = _received(table, width)
+        sizes = pc.binary_length(table["hashes"]).to_numpy() // (8 * width)
+        _, place = distinct_columns(keys)
+        shared = np.flatnonzero(np.bincount(place)[place] > 1)
+        firsts = _least(place, firsts)[place[shared]] if len(firsts) else firsts
+        rows = np.ascontiguousarray(keys[:, shared].T)
+        cuts = np.searchsorted(shared, np.append(0, np.cumsum(sizes)))
+        spans = [(k, i, j) for k, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if j > i]
+        batches = table["batch"].to_pylist()
+        return pa.table(
+            {
+                "bucket": pa.array([0] * len(spans), pa.int32()),
+                "batch": pa.array([batches[k] for k, _, _ in spans], pa.int32()),
+                "hashes": pa.array([rows[i:j].tobytes() for _, i, j in spans], pa.binary()),
+                "firsts": pa.array([firsts[i:j].tobytes() for _, i, j in spans], pa.binary()),
+            }
+        )
 
-def _received(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """All hashes sent to a batch, in ascending order, and their smallest doc_ids."""
-    none = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    hashes, firsts = np.concatenate(none[0] + _numbers(table["hashes"], np.uint64)), np.concatenate(none[1] + _numbers(table["firsts"], np.int64))
-    order = np.argsort(hashes)
-    return hashes[order], firsts[order] if len(firsts) else firsts
+    return met
 
 
 def _search(length: int, before: int, min_words: int, buckets: int) -> Callable[..., pa.Table]:
@@ -145,16 +166,16 @@ def _search(length: int, before: int, min_words: int, buckets: int) -> Callable[
         batch = docs["__batch"][0].as_py()
         words = Words(docs, min_words)
         if shared is not None:
-            hashes, _, several, place = _local_firsts(words, before)
-            words.windows = words.windows[(several | np.isin(hashes, shared))[place]]
-        hashes, firsts, _, _ = _local_firsts(words, length)
-        return _send(batch, hashes, firsts if length == min_words else firsts[:0], buckets)
+            keys, _, several, place = _local_firsts(words, before)
+            words.windows = words.windows[(several | np.isin(keys[0], shared))[place]]
+        keys, firsts, _, _ = _local_firsts(words, length)
+        return _send(batch, keys, firsts if length == min_words else firsts[:0], buckets)
 
     def first(docs: pa.Table) -> pa.Table:
         return sent(docs, None)
 
     def later(docs: pa.Table, shared: pa.Table) -> pa.Table:
-        return sent(docs, _received(shared)[0]) if len(docs) else _send(0, *map(np.zeros, (0, 0), (np.uint64, np.int64)), buckets)
+        return sent(docs, _received(shared, 1)[0][0]) if len(docs) else _send(0, np.zeros((1, 0), np.uint64), np.zeros(0, np.int64), buckets)
 
     return later if before else first
 
@@ -164,11 +185,10 @@ def _removal(min_words: int, names: list[str]) -> Callable[[pa.Table, pa.Table],
 
     def cut(docs: pa.Table, shared: pa.Table) -> pa.Table:
         words = Words(docs, min_words)
-        hashes, firsts, _, place = _local_firsts(words, min_words)
-        others, earliest = _received(shared)
-        if len(others) and len(hashes):
-            at = np.minimum(np.searchsorted(others, hashes), len(others) - 1)
-            firsts = np.where(others[at] == hashes, np.minimum(firsts, earliest[at]), firsts)
+        keys, firsts, _, place = _local_firsts(words, min_words)
+        others, earliest = _received(shared, 2)
+        _, at = distinct_columns(np.concatenate([keys, others], axis=1))
+        firsts = _least(at, np.append(firsts, earliest))[at[: len(firsts)]]
         ids = words.ids[words.doc[words.windows]]
         repeats = words.windows[(firsts[place] < ids) & (ids != NO_DOCUMENT)]
         change = np.zeros(len(words.starts) + 1, np.int64)
@@ -203,17 +223,17 @@ def remove_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
     """
     names = [name for name in docs.columns if name not in ("n_words", "n_removed")]
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    batches = max(8, math.ceil(size / BATCH_BYTES))
+    batches, buckets = (max(8, math.ceil(size / some)) for some in (BATCH_BYTES, BUCKET_BYTES))
     batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)).cast("int").alias("__batch")
     docs = docs.select(*names, batch)
     shared, before = None, 0
     for length in lengths(min_words):
-        search = _search(length, before, min_words, batches)
+        search = _search(length, before, min_words, buckets)
         if shared is None:
             sent = docs.groupBy("__batch").applyInArrow(search, _SENT)
         else:
             sent = docs.groupBy("__batch").cogroup(shared.groupBy("batch")).applyInArrow(search, _SENT)
-        shared, before = sent.groupBy("bucket").applyInArrow(_meet, _SENT), length
+        shared, before = sent.groupBy("bucket").applyInArrow(_meet(2 if length == min_words else 1), _SENT), length
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "__batch")
     removal = _removal(min_words, names)
     return docs.groupBy("__batch").cogroup(shared.groupBy("batch")).applyInArrow(removal, f"{fields}, n_words long, n_removed long")
