@@ -11,7 +11,7 @@ from wardstar.functions.dates import (
     utc_hour_start,
 )
 from wardstar.functions.numeric import half_away_ratio
-from wardstar.functions.text import full_name, trim_spaces, upper_code
+from wardstar.functions.text import full_name, plain_label, trim_spaces, upper_code
 
 __all__ = [
     "AGE_BANDS",
@@ -22,6 +22,7 @@ __all__ = [
     "epoch_day",
     "full_name",
     "half_away_ratio",
+    "plain_label",
     "trim_spaces",
     "upper_code",
     "utc_date",

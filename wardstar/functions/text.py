@@ -19,6 +19,11 @@ def upper_code(c: Column | str) -> Column:
     return F.upper(trim_spaces(c))
 
 
+def plain_label(c: Column | str) -> Column:
+    """Without spaces and tabs at either end, in lower case, to compare labels of different sources."""
+    return F.lower(F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(" \t")))
+
+
 def full_name(first: Column | str, last: Column | str) -> Column:
     """First and last name joined by one space; NULL when either part is NULL."""
     first = F.col(first) if isinstance(first, str) else first

@@ -10,11 +10,12 @@ event stream) write under a fresh folder of the session's shared
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.plans import analytics, events, histories, lake, marts, quality, reports, warehouse
+from wardstar.plans import analytics, events, histories, lake, marts, quality, regions, reports, warehouse
 from wardstar.plans.model import Warehouse
 from wardstar.sources.extracts import read_messages
 from wardstar.sources.layers import job_dir, write_tables
@@ -222,6 +223,23 @@ def visits_without_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.visits_without_coverage(w.stg("hospital_visits"), w.stg("patient_insurance"), w.stg("procedures"))
 
 
+def _hospital_places(w: Warehouse) -> DataFrame:
+    return regions.hospital_places(w.stg("hospitals"), w.stg("addresses"), w.stg("cities"), w.stg("states"))
+
+
+def regional_billing_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _without_diagnoses(spark, source_dir)
+    return regions.regional_billing(w.stg("hospital_visits"), w.stg("procedures"), _hospital_places(w))
+
+
+def release_research_visits(spark: SparkSession, source_dir: str, secret: str | None = None) -> DataFrame:
+    """Visits released for research. Without a `secret`, a new one makes persons differ from those of every other release."""
+    w = _without_diagnoses(spark, source_dir)
+    return regions.research_visits(
+        w.stg("hospital_visits"), w.stg("patients"), w.stg("procedures"), _hospital_places(w), secret or secrets.token_hex(32)
+    )
+
+
 def inpatient_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return histories.inpatient_episodes(_without_diagnoses(spark, source_dir).stg("hospital_visits"))
 
@@ -428,6 +446,12 @@ def event_lateness_stats(spark: SparkSession, source_dir: str, threshold_s: floa
     return events.lateness_stats(Warehouse(spark, source_dir).stored_events(payload=False), threshold_s)
 
 
+def daily_admissions_serving(spark: SparkSession, source_dir: str, loaded_until: dt.date = dt.date(2025, 9, 30)) -> DataFrame:
+    """Admissions per day and type: the warehouse's up to `loaded_until`, its last load, then those of the event stream."""
+    streamed = ingest.read_daily_admissions(spark, _ingest(spark, source_dir, "daily_admissions_serving"))
+    return events.serve_daily_admissions(_without_diagnoses(spark, source_dir).stg("hospital_visits"), streamed, loaded_until)
+
+
 def events_for_unknown_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
     return events.events_for_unknown_patients(w.stored_events(payload=False), w.stg("patients"))

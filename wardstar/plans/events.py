@@ -14,10 +14,12 @@ against the table already stored (see streaming.ingest).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions import half_away_ratio, utc_date, utc_hour_start
+from wardstar.functions import half_away_ratio, plain_label, utc_date, utc_hour_start
 from wardstar.operators.dedup import earliest_row_per_key, latest_row_per_key
 from wardstar.operators.distinct import approx_distinct_by_group
 from wardstar.operators.intervals import key_to_date, stay_days
@@ -202,6 +204,25 @@ def events_for_unknown_patients(stored: DataFrame, patients: DataFrame) -> DataF
     return per_patient.join(known, "patient_id", "left_anti")
 
 
+def admissions_by_day(admissions: DataFrame) -> DataFrame:
+    """Admission events per UTC date of event time and type of admission."""
+    return admissions.groupBy(utc_date("event_time").alias("admission_date"), plain_label("admission_type").alias("admission_type")).agg(
+        F.count(F.lit(1)).alias("admissions")
+    )
+
+
+def serve_daily_admissions(visits: DataFrame, streamed: DataFrame, loaded_until: dt.date) -> DataFrame:
+    """Admissions per day and type: from the warehouse's visits up to its last load, then from the stream.
+
+    `streamed` holds counts as of `admissions_by_day`. Once the warehouse has loaded a day, its
+    visits replace the stream's count of that day, so no day mixes the two or counts twice.
+    """
+    loaded = visits.where(F.col("admission_date") <= F.lit(loaded_until))
+    loaded = loaded.groupBy("admission_date", plain_label("admission_type").alias("admission_type")).agg(F.count(F.lit(1)).alias("admissions"))
+    since = streamed.where(F.col("admission_date") > F.lit(loaded_until))
+    return loaded.withColumn("source", F.lit("warehouse")).unionByName(since.withColumn("source", F.lit("stream")))
+
+
 def latest_vitals(vitals: DataFrame) -> DataFrame:
     """Each patient's vital-sign reading with the greatest event_time."""
     cols = ["patient_id", "event_id", "event_time", "heart_rate_bpm", "systolic_bp", "diastolic_bp",
@@ -247,17 +268,22 @@ def lab_flag_mismatches(labs: DataFrame) -> DataFrame:
     )
 
 
-def _days_in_house(visits: DataFrame, *columns: str) -> DataFrame:
-    """One row per day of each stay: `columns` of the visit, _pid and _day."""
-    stays = visits.where(F.col("patient_id").isNotNull())
+def _days_in_house(visits: DataFrame, dated: DataFrame, *columns: str) -> DataFrame:
+    """One row per day of each stay: `columns` of the visit, _pid and _day.
+
+    Days after the last one of `dated` (column _on) are left out, so that a discharge date
+    that stands for "not yet" doesn't add a row for each day until then.
+    """
+    last, end = dated.select(F.max("_on")).scalar(), F.col("discharge_date")
+    stays = visits.where(F.col("patient_id").isNotNull()).withColumn("discharge_date", F.when(end <= last, end).when(end > last, last))
     return stay_days(stays, "admission_date", "discharge_date", "_day").select(
         *columns, F.col("patient_id").alias("_pid"), "_day"
     )
 
 
-def _days_by_hospital(facts: DataFrame) -> DataFrame:
-    dated = facts.withColumns({c: key_to_date(c) for c in ("admission_date", "discharge_date")})
-    return _days_in_house(dated, "hospital")
+def _days_by_hospital(facts: DataFrame, dated: DataFrame) -> DataFrame:
+    stays = facts.withColumns({c: key_to_date(c) for c in ("admission_date", "discharge_date")})
+    return _days_in_house(stays, dated, "hospital")
 
 
 def events_during_stay_by_type(stored: DataFrame, facts: DataFrame) -> DataFrame:
@@ -270,7 +296,7 @@ def events_during_stay_by_type(stored: DataFrame, facts: DataFrame) -> DataFrame
         .groupBy("patient_id", utc_date("event_time").alias("_on"), "event_type")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    days = _days_by_hospital(facts)
+    days = _days_by_hospital(facts, per_day)
     return (
         per_day.join(days, (F.col("patient_id") == F.col("_pid")) & (F.col("_on") == F.col("_day")))
         .groupBy("hospital", "event_type")
@@ -284,8 +310,8 @@ def labs_during_stay(labs: DataFrame, visits: DataFrame) -> DataFrame:
     Visits are expanded to their days in house and joined on (patient, day),
     so a patient with many results is spread over the days of the year.
     """
-    days = _days_in_house(visits, "visit_id")
     dated = labs.where(F.col("patient_id").isNotNull()).withColumn("_on", utc_date("event_time"))
+    days = _days_in_house(visits, dated, "visit_id")
     return dated.join(days, (F.col("patient_id") == F.col("_pid")) & (F.col("_on") == F.col("_day"))).select(
         "visit_id", "event_id", "patient_id", "event_time", "test_name", "result_value", "abnormal_flag"
     )
@@ -302,7 +328,7 @@ def abnormal_labs_during_stay_by_hospital(labs: DataFrame, facts: DataFrame) ->
         .groupBy("patient_id", utc_date("event_time").alias("_on"))
         .agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("abnormal_flag"), F.lit(1))).alias("_abn"))
     )
-    days = _days_by_hospital(facts)
+    days = _days_by_hospital(facts, per_day)
     return (
         per_day.join(days, (F.col("patient_id") == F.col("_pid")) & (F.col("_on") == F.col("_day")))
         .groupBy("hospital")

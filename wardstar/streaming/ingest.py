@@ -199,6 +199,10 @@ class EventIngest:
                         f"{self.tables.partials('latest_vitals')}/{folder}",
                     ),
                     "vitals_hourly": (_vitals_partial(vitals), f"{self.tables.partials('vitals_hourly')}/{folder}"),
+                    "admissions": (
+                        events.admissions_by_day(events.typed_events(new_rows, "admission")),
+                        f"{self.tables.partials('admissions')}/{folder}",
+                    ),
                 },
                 mode="overwrite",
             )
@@ -363,6 +367,7 @@ PARTIAL_DDL = {
         "patient_id bigint, window_start timestamp, readings bigint, hr_sum bigint, hr_n bigint, "
         "min_spo2_pct int, max_temperature_f double"
     ),
+    "admissions": "admission_date date, admission_type string, admissions bigint",
 }
 
 
@@ -372,6 +377,8 @@ def _merge(name: str, parts: DataFrame) -> DataFrame:
         return parts.groupBy("event_type").agg(F.sum("consumed").cast("bigint").alias("consumed"))
     if name == "hourly":
         return parts.groupBy("window_start", "event_type").agg(F.sum("events").cast("bigint").alias("events"))
+    if name == "admissions":
+        return parts.groupBy("admission_date", "admission_type").agg(F.sum("admissions").cast("bigint").alias("admissions"))
     if name == "latest_vitals":
         return latest_row_per_key(parts, ["patient_id"], ["event_time"])
     if name == "vitals_hourly":
@@ -452,6 +459,10 @@ def read_hourly_counts(spark: SparkSession, tables: EventTables) -> DataFrame:
     return read_partials(spark, tables, "hourly")
 
 
+def read_daily_admissions(spark: SparkSession, tables: EventTables) -> DataFrame:
+    return read_partials(spark, tables, "admissions")
+
+
 def read_latest_vitals(spark: SparkSession, tables: EventTables) -> DataFrame:
     return read_partials(spark, tables, "latest_vitals")
 
