@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.llm.words import window_hashes, word_hashes, word_spans
+from wardstar.llm.words import again, window_hashes, word_hashes, word_spans
 
 #: UTF-8 bytes of text in a batch, on average.
 BATCH_BYTES = 8 << 20
@@ -33,7 +33,7 @@ BUCKET_BYTES = 16 << 20
 #: The search starts at windows of about this many words.
 FIRST_WORDS = 8
 NO_DOCUMENT = np.iinfo(np.int64).max
-_SENT = "bucket int, batch int, hashes binary, firsts binary"
+_SENT = "bucket int, batch int, columns binary"
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
@@ -80,8 +80,7 @@ class Words:
         """What each window is known by at a length, as a column: at the last one, two hashes of all its words."""
         if length < self.min_words:
             return self.smallest(length)[None]
-        again = word_hashes(self.data, self.starts, self.ends, seed=1)
-        return np.stack([window_hashes(hashes, length)[self.windows] for hashes in (self.hashes, again)])
+        return np.stack([window_hashes(hashes, length)[self.windows] for hashes in (self.hashes, again(self.hashes))])
 
 
 def distinct_columns(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,49 +111,40 @@ def _local_firsts(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np
     return keys, first, first != -1 - _least(place, -1 - ids), place
 
 
-def _send(batch: int, keys: np.ndarray, firsts: np.ndarray, buckets: int) -> pa.Table:
-    """One row per bucket of keys, which are in ascending order."""
-    bucket = (keys[0] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1.0)), len(bucket))
-    parts = list(zip(cuts[:-1], cuts[1:], strict=True))
-    rows = np.ascontiguousarray(keys.T)
-    return pa.table(
-        {
-            "bucket": pa.array([int(bucket[i]) for i, _ in parts], pa.int32()),
-            "batch": pa.array([batch] * len(parts), pa.int32()),
-            "hashes": pa.array([rows[i:j].tobytes() for i, j in parts], pa.binary()),
-            "firsts": pa.array([firsts[i:j].tobytes() for i, j in parts], pa.binary()),
-        }
-    )
+def _table(buckets: list[int], batches: list[int], columns: list[np.ndarray]) -> pa.Table:
+    """Rows to send. Bytes of one significance lie side by side, as ascending and small numbers then compress well."""
+    packed = [np.ascontiguousarray(x).view(np.uint8).reshape(*x.shape, 8).transpose(0, 2, 1).tobytes() for x in columns]
+    return pa.table({"bucket": pa.array(buckets, pa.int32()), "batch": pa.array(batches, pa.int32()), "columns": pa.array(packed, pa.binary())})
+
 
+def _received(table: pa.Table, height: int) -> np.ndarray:
+    """The columns, of `height` numbers each, of all rows of a table."""
+    parts = [np.frombuffer(x, np.uint8).reshape(height, 8, -1).transpose(0, 2, 1) for x in table["columns"].to_pylist()]
+    parts = [np.ascontiguousarray(x).view(np.uint64)[:, :, 0] for x in parts]
+    return np.concatenate([np.zeros((height, 0), np.uint64), *parts], axis=1)
 
-def _received(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """All keys of `width` hashes in the rows of a table, as columns, and their smallest doc_ids, if sent."""
-    hashes, firsts = (b"".join(table[name].to_pylist()) for name in ("hashes", "firsts"))
-    return np.frombuffer(hashes, np.uint64).reshape(-1, width).T, np.frombuffer(firsts, np.int64)
+
+def _send(batch: int, columns: np.ndarray, buckets: int) -> pa.Table:
+    """One row per bucket of the columns, which are in ascending order."""
+    bucket = (columns[0] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1.0)), len(bucket))
+    parts = list(zip(cuts[:-1], cuts[1:], strict=True))
+    return _table([int(bucket[i]) for i, _ in parts], [batch] * len(parts), [columns[:, i:j] for i, j in parts])
 
 
-def _meet(width: int) -> Callable[[pa.Table], pa.Table]:
-    """Sends each batch the keys that others have too, with the smallest doc_id that holds each."""
+def _meet(height: int) -> Callable[[pa.Table], pa.Table]:
+    """Sends each batch the keys that others have too; the last of 3 numbers is then the smallest doc_id that holds each."""
 
     def met(table: pa.Table) -> pa.Table:
-        keys, firsts = _received(table, width)
-        sizes = pc.binary_length(table["hashes"]).to_numpy() // (8 * width)
-        _, place = distinct_columns(keys)
+        columns = _received(table, height)
+        ends = np.cumsum(pc.binary_length(table["columns"]).to_numpy() // (8 * height))
+        _, place = distinct_columns(columns[: max(1, height - 1)])
+        if height == 3:
+            columns[2] = _least(place, columns[2].view(np.int64))[place].view(np.uint64)
         shared = np.flatnonzero(np.bincount(place)[place] > 1)
-        firsts = _least(place, firsts)[place[shared]] if len(firsts) else firsts
-        rows = np.ascontiguousarray(keys[:, shared].T)
-        cuts = np.searchsorted(shared, np.append(0, np.cumsum(sizes)))
-        spans = [(k, i, j) for k, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if j > i]
-        batches = table["batch"].to_pylist()
-        return pa.table(
-            {
-                "bucket": pa.array([0] * len(spans), pa.int32()),
-                "batch": pa.array([batches[k] for k, _, _ in spans], pa.int32()),
-                "hashes": pa.array([rows[i:j].tobytes() for _, i, j in spans], pa.binary()),
-                "firsts": pa.array([firsts[i:j].tobytes() for _, i, j in spans], pa.binary()),
-            }
-        )
+        columns, cuts = columns[:, shared], np.searchsorted(shared, np.append(0, ends))
+        spans = [(batch, i, j) for batch, i, j in zip(table["batch"].to_pylist(), cuts[:-1], cuts[1:], strict=True) if j > i]
+        return _table([0] * len(spans), [batch for batch, _, _ in spans], [columns[:, i:j] for _, i, j in spans])
 
     return met
 
@@ -169,13 +159,13 @@ def _search(length: int, before: int, min_words: int, buckets: int) -> Callable[
             keys, _, several, place = _local_firsts(words, before)
             words.windows = words.windows[(several | np.isin(keys[0], shared))[place]]
         keys, firsts, _, _ = _local_firsts(words, length)
-        return _send(batch, keys, firsts if length == min_words else firsts[:0], buckets)
+        return _send(batch, np.vstack([keys, firsts.view(np.uint64)]) if length == min_words else keys, buckets)
 
     def first(docs: pa.Table) -> pa.Table:
         return sent(docs, None)
 
     def later(docs: pa.Table, shared: pa.Table) -> pa.Table:
-        return sent(docs, _received(shared, 1)[0][0]) if len(docs) else _send(0, np.zeros((1, 0), np.uint64), np.zeros(0, np.int64), buckets)
+        return sent(docs, _received(shared, 1)[0]) if len(docs) else _send(0, np.zeros((1, 0), np.uint64), buckets)
 
     return later if before else first
 
@@ -186,9 +176,12 @@ def _removal(min_words: int, names: list[str]) -> Callable[[pa.Table, pa.Table],
     def cut(docs: pa.Table, shared: pa.Table) -> pa.Table:
         words = Words(docs, min_words)
         keys, firsts, _, place = _local_firsts(words, min_words)
-        others, earliest = _received(shared, 2)
-        _, at = distinct_columns(np.concatenate([keys, others], axis=1))
-        firsts = _least(at, np.append(firsts, earliest))[at[: len(firsts)]]
+        first, second, earliest = _received(shared, 3)
+        # A batch gets back only keys that it has sent, so each is found among its own.
+        at = np.searchsorted(keys[0], first)
+        while (other := keys[1, at] != second).any():
+            at[other] += 1
+        firsts[at] = np.minimum(firsts[at], earliest.view(np.int64))
         ids = words.ids[words.doc[words.windows]]
         repeats = words.windows[(firsts[place] < ids) & (ids != NO_DOCUMENT)]
         change = np.zeros(len(words.starts) + 1, np.int64)
@@ -233,7 +226,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13) -> DataFrame:
             sent = docs.groupBy("__batch").applyInArrow(search, _SENT)
         else:
             sent = docs.groupBy("__batch").cogroup(shared.groupBy("batch")).applyInArrow(search, _SENT)
-        shared, before = sent.groupBy("bucket").applyInArrow(_meet(2 if length == min_words else 1), _SENT), length
+        shared, before = sent.groupBy("bucket").applyInArrow(_meet(3 if length == min_words else 1), _SENT), length
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "__batch")
     removal = _removal(min_words, names)
     return docs.groupBy("__batch").cogroup(shared.groupBy("batch")).applyInArrow(removal, f"{fields}, n_words long, n_removed long")

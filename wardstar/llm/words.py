@@ -23,11 +23,11 @@ def word_spans(data: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.nd
     return edges[::2], edges[1::2]
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
-    """A 64-bit hash of each word's bytes, read eight at a time; another `seed` gives another hash."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word's bytes, read eight at a time."""
     padded = np.append(data, np.zeros(8, np.uint8))
     longest = int((ends - starts).max(initial=0))
-    hashes = (ends - starts + seed).astype(np.uint64) * _END
+    hashes = (ends - starts).astype(np.uint64) * _END
     eight = np.lib.stride_tricks.sliding_window_view(padded, 8)
     left = np.arange(len(starts))
     for at in range(0, longest, 8):
@@ -41,6 +41,11 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: in
     return hashes
 
 
+def again(hashes: np.ndarray) -> np.ndarray:
+    """Other hashes of the same words: windows made of them collide independently of windows made of `hashes`."""
+    return _mixed(hashes + _END)
+
+
 def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The hash of each window made of two windows, which may overlap."""
     return _mixed(left * _LEFT + right * _RIGHT + _END)
