@@ -5,6 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A key with more than one in so many rows is a hub.
+HUB_SHARE = 1000
+
+
+def join_hubs_apart(rows: DataFrame, values: DataFrame, key: str, total: int) -> DataFrame:
+    """`rows` with the columns of `values`, which has a row for each key and says in `n` how many rows have it.
+
+    Hubs would each fill a task of an ordinary join. As `total` is the number of rows, there are
+    fewer than HUB_SHARE of them, so their values go to every task instead and their rows stay where they are.
+    """
+    hub = F.col("n") > total / HUB_SHARE
+    hubs, others = F.broadcast(values.where(hub).drop("n")), values.where(~hub).drop("n")
+    return rows.join(hubs, key).unionByName(rows.join(hubs, key, "left_anti").join(others, key))
+
 
 def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     """(node, component) for every node of `edges` (columns a, b of one orderable type).
@@ -25,8 +39,10 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
         if state == seen or not state[0]:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
         seen, step = state, step + 1
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        links = larger.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least).distinct()
+        upward = links.select(F.col("b").alias("a"), F.col("a").alias("b"))
+        least = links.union(upward).groupBy("a").agg(F.min("b").alias("least"), F.count_if(F.col("b") > F.col("a")).alias("n"))
+        least = least.select("a", F.least("a", "least").alias("least"), "n")
+        larger = join_hubs_apart(upward, least, "a", state[0]).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n"))
+        moved = join_hubs_apart(larger, least, "a", state[0]).where("b <> least")
+        links = moved.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", "least")).distinct()

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.llm.components import connected_components
+from wardstar.llm.components import connected_components, join_hubs_apart
 from wardstar.sources.layers import job_dir
 
 SEED = 42
@@ -155,9 +155,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> Dat
     firsts = docs.sparkSession.read.parquet(f"{folder}/distinct")
     groups = connected_components(fingerprint_links(firsts.select("fingerprint"), max_bits), f"{folder}/links")
     firsts = firsts.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    firsts = firsts.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
-    least = firsts.groupBy("component").agg(F.min("first").alias("component_id"))
-    found = firsts.join(least, "component").select("fingerprint", "component_id")
+    firsts.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")).write.parquet(f"{folder}/grouped")
+    firsts = docs.sparkSession.read.parquet(f"{folder}/grouped")
+    least = firsts.groupBy("component").agg(F.min("first").alias("component_id"), F.count("*").alias("n"))
+    found = join_hubs_apart(firsts, least, "component", firsts.count()).select("fingerprint", "component_id")
     return rows.join(found, "fingerprint", "left").select(
         "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
     )
