@@ -20,7 +20,7 @@ from wardstar.plans.model import Warehouse
 from wardstar.sources.extracts import read_messages
 from wardstar.sources.layers import job_dir, write_tables
 from wardstar.sources.layers import publish as publish_layer
-from wardstar.streaming import ingest, publish
+from wardstar.streaming import alerts, ingest, publish
 
 
 def _without_diagnoses(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -189,6 +189,10 @@ def medication_spend_by_month(spark: SparkSession, source_dir: str) -> DataFrame
     return analytics.medication_spend_by_month(w.fact_prescription(), w.dim_medication())
 
 
+def co_prescribed_medications(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.co_prescribed_medications(Warehouse(spark, source_dir).stg("prescriptions"))
+
+
 def insurer_age_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.insurer_age_mix(Warehouse(spark, source_dir).dim_patient())
 
@@ -526,6 +530,13 @@ def latest_vitals_per_patient(spark: SparkSession, source_dir: str) -> DataFrame
     return ingest.read_latest_vitals(spark, _ingest(spark, source_dir, "latest_vitals_per_patient"))
 
 
+def low_oxygen_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of low oxygen saturation per patient, from a stream over the ingested events."""
+    tables = _ingest(spark, source_dir, "low_oxygen_alerts")
+    alerts.refresh_low_oxygen(spark, tables, f"{tables.root}/low_oxygen")
+    return alerts.read_low_oxygen_alerts(spark, f"{tables.root}/low_oxygen")
+
+
 def patient_vitals_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.read_vitals_hourly(spark, _ingest(spark, source_dir, "patient_vitals_hourly"))
 

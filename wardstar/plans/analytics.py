@@ -340,3 +340,25 @@ __all__ = [
     "visits_without_coverage",
 ]
 
+
+def co_prescribed_medications(prescriptions: DataFrame) -> DataFrame:
+    """Pairs of medications that a patient receives both of, and how much more often than by chance (lift above 1).
+
+    Patients with the same medications are counted together, so a common combination is paired
+    once. A pair is made only where it is part of the result.
+    """
+    received = prescriptions.dropna(subset=["patient_id", "medication_id"]).select("patient_id", "medication_id").distinct()
+    alone = received.groupBy("medication_id").agg(F.count(F.lit(1)).alias("n"))
+    lists = received.groupBy("patient_id").agg(F.sort_array(F.collect_list("medication_id")).alias("_list"))
+    lists = lists.groupBy("_list").agg(F.min("patient_id").alias("_id"), F.count(F.lit(1)).alias("_n"))
+    members = lists.where(F.size("_list") > 1).select("_id", "_n", F.explode("_list").alias("medication_a"))
+    others = members.select("_id", F.col("medication_a").alias("medication_b"))
+    both = (
+        members.join(others, "_id").where("medication_a < medication_b")
+        .groupBy("medication_a", "medication_b").agg(F.sum("_n").alias("patients_both"))
+    )
+    for side in ("a", "b"):
+        both = both.join(alone.toDF(f"medication_{side}", f"patients_{side}"), f"medication_{side}")
+    patients = received.select(F.count_distinct("patient_id")).scalar().cast("double")
+    lift = F.col("patients_both") * patients / (F.col("patients_a").cast("double") * F.col("patients_b"))
+    return both.select("medication_a", "medication_b", "patients_both", "patients_a", "patients_b", lift.alias("lift"))

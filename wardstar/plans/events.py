@@ -145,14 +145,14 @@ def duplicate_deliveries(valid: DataFrame) -> DataFrame:
     """Event ids carried by two or more valid messages.
 
     Payloads are compared as JSON values: each is re-encoded from its parsed
-    form, which orders keys and drops spacing.
+    form, which orders keys and drops spacing. Only their hashes are shuffled.
     """
     canonical = F.coalesce(F.to_json(F.try_parse_json("payload")), F.col("payload"))  # an object that repeats a key
     return (
         valid.groupBy("event_id")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
-            F.count_distinct(canonical).alias("distinct_payloads"),
+            F.count_distinct(F.unhex(F.sha2(canonical, 256))).alias("distinct_payloads"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )

@@ -27,7 +27,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardstar.functions import utc_date, utc_hour_start
@@ -277,6 +277,11 @@ def start_event_ingest(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
+    return start_with_state(spark, writer)
+
+
+def start_with_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Starts a query whose state lies in RocksDB, unless the session names another store."""
     # A query takes its settings from the session when it starts.
     unset = {name: value for name, value in STATE_STORE.items() if name not in spark.conf.getAll}
     for name, value in unset.items():
