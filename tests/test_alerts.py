@@ -20,13 +20,14 @@ def test_late_readings_correct_alerts(spark, tmp_path):
     tables = ingest.EventTables(str(tmp_path / "tables"))
 
     def after(*messages: tuple) -> list[tuple]:
-        batch = spark.createDataFrame(messages, "msg_partition int, msg_offset long, received_at timestamp, value string")
+        batch = spark.createDataFrame(list(messages), "msg_partition int, msg_offset long, received_at timestamp, value string")
         batch.write.mode("append").parquet(str(tmp_path / "topic"))
         ingest.drain(ingest.file_message_stream(spark, str(tmp_path / "topic")), tables, str(tmp_path / "checkpoint"))
         alerts.refresh_low_oxygen(spark, tables, str(tmp_path / "alerts"))
         found = alerts.read_low_oxygen_alerts(spark, str(tmp_path / "alerts")).collect()
         return sorted((r.first_event_id, r.patient_id, r.readings, r.lowest_spo2_pct) for r in found)
 
+    assert after() == []
     # Exactly 24 hours apart counts, a single reading or one without a value doesn't.
     assert after(message(1, 20, 90), message(2, 44, 88), message(3, 70, 91), message(4, 1, 80, 2), message(5, 2, None, 2)) == [("e1", 1, 2, 88)]
     # A late low reading joins runs over two midnights.

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 from wardstar.functions import utc_date
 from wardstar.operators.dedup import latest_row_per_key
 from wardstar.plans import events
-from wardstar.streaming.ingest import STORED_DDL, EventTables, start_with_state
+from wardstar.streaming.ingest import BATCH_COLUMN, STORED_DDL, EventTables, read_or_empty, start_with_state
 
 DAY = ["patient_id", "day"]
 #: Percent of oxygen saturation below which a reading is low.
@@ -26,7 +26,7 @@ LOW_PCT = 92
 #: Low readings further apart don't belong together. Runs are joined over one midnight, so at most a day.
 MAX_GAP = dt.timedelta(hours=24)
 RUNS_DDL = (
-    "patient_id bigint, day date, version bigint, runs array<struct<first: struct<event_time: timestamp, event_id: string>, "
+    "patient_id bigint, day date, runs array<struct<first: struct<event_time: timestamp, event_id: string>, "
     "last_low_at: timestamp, readings: bigint, lowest_spo2_pct: int, begins: boolean, ends: boolean>>"
 )
 
@@ -74,14 +74,14 @@ def alerts(days: DataFrame) -> DataFrame:
 def refresh_low_oxygen(spark: SparkSession, tables: EventTables, root: str, low_pct: int = LOW_PCT) -> None:
     """Takes in the events stored since the last call with the same `root`, and corrects the days that they touch."""
     # Should ingestion retry a batch, equal files replace those listed here, and a set takes equal readings once.
-    stored = spark.readStream.schema(STORED_DDL).option("ignoreMissingFiles", "true").parquet(tables.events)
+    stored = spark.readStream.schema(STORED_DDL).option("ignoreMissingFiles", "true").parquet(f"{tables.events}/{BATCH_COLUMN}=*")
     vitals = events.typed_events(stored, "vital_sign").where("spo2_pct IS NOT NULL")
     reading = F.struct("event_time", "event_id", "spo2_pct")
     days = vitals.groupBy("patient_id", utc_date("event_time").alias("day")).agg(F.collect_set(reading).alias("readings"))
 
-    def write_days(changed: DataFrame, version: int) -> None:
+    def write_days(changed: DataFrame, batch: int) -> None:
         readings = changed.select(*DAY, F.explode("readings").alias("r")).select(*DAY, "r.*")
-        day_runs(readings, low_pct).write.mode("overwrite").parquet(f"{root}/days/version={version}")
+        day_runs(readings, low_pct).write.mode("overwrite").parquet(f"{root}/days/{BATCH_COLUMN}={batch:012d}")
 
     writer = days.writeStream.outputMode("update").foreachBatch(write_days).option("checkpointLocation", f"{root}/checkpoint")
     start_with_state(spark, writer.trigger(availableNow=True)).awaitTermination()
@@ -89,5 +89,4 @@ def refresh_low_oxygen(spark: SparkSession, tables: EventTables, root: str, low_
 
 def read_low_oxygen_alerts(spark: SparkSession, root: str) -> DataFrame:
     """The alerts as of the last refresh."""
-    days = spark.read.schema(RUNS_DDL).parquet(f"{root}/days")
-    return alerts(latest_row_per_key(days, DAY, ["version"]))
+    return alerts(latest_row_per_key(read_or_empty(spark, f"{root}/days", RUNS_DDL), DAY, [BATCH_COLUMN]))

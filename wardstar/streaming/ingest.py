@@ -118,7 +118,8 @@ class EventTables:
         return f"{self.root}/partials/{name}"
 
 
-def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """What lies in the batch folders under `path`, with the batch; no rows where there is none yet."""
     schema = f"{ddl}, {BATCH_COLUMN} string"
     try:
         return spark.read.schema(schema).parquet(path)
@@ -171,7 +172,7 @@ class EventIngest:
         spark = batch.sparkSession
         key = self._batch_key(epoch_id)
         folder = f"{BATCH_COLUMN}={key}"
-        if not _read_or_empty(spark, self.tables.finished, FINISHED_DDL).where(F.col(BATCH_COLUMN) == key).isEmpty():
+        if not read_or_empty(spark, self.tables.finished, FINISHED_DDL).where(F.col(BATCH_COLUMN) == key).isEmpty():
             # Nothing is left to store, but the stream's state must still be computed.
             batch.write.format("noop").mode("append").save()
             return
@@ -236,7 +237,7 @@ def stored_keys(spark: SparkSession, tables: EventTables) -> DataFrame:
 
 def _stored_by_others(spark: SparkSession, tables: EventTables, stream_id: str) -> int:
     """Events that other streams have stored."""
-    finished = _read_or_empty(spark, tables.finished, FINISHED_DDL)
+    finished = read_or_empty(spark, tables.finished, FINISHED_DDL)
     return finished.where(F.col("stream") != stream_id).agg(F.sum("stored")).first()[0] or 0
 
 
@@ -315,9 +316,9 @@ def _event_table(spark: SparkSession, tables: EventTables) -> tuple[DataFrame, d
     location = published_locations(spark, tables.optimized).get("events")
     rewritten = {row["stream"]: row["newest"] for row in spark.read.parquet(f"{location}/newest").collect()} if location else {}
     # Conditions on the batch column leave out whole folders, here and below.
-    finished = _read_or_empty(spark, tables.finished, FINISHED_DDL).where(~_within(rewritten))
+    finished = read_or_empty(spark, tables.finished, FINISHED_DDL).where(~_within(rewritten))
     newest = {row["stream"]: row["newest"] for row in finished.groupBy("stream").agg(F.max(BATCH_COLUMN).alias("newest")).collect()}
-    written = _read_or_empty(spark, tables.events, STORED_DDL).withColumn("event_date", utc_date("event_time"))
+    written = read_or_empty(spark, tables.events, STORED_DDL).withColumn("event_date", utc_date("event_time"))
     table = written.where(_within(newest) & ~_within(rewritten))
     if location:
         table = spark.read.schema(written.schema).parquet(f"{location}/rows").unionByName(table)
@@ -357,7 +358,7 @@ def read_stored_with_delivery(spark: SparkSession, tables: EventTables) -> DataF
 
 
 def read_quarantine(spark: SparkSession, tables: EventTables) -> DataFrame:
-    return _read_or_empty(spark, tables.quarantine, QUARANTINE_DDL).drop(BATCH_COLUMN)
+    return read_or_empty(spark, tables.quarantine, QUARANTINE_DDL).drop(BATCH_COLUMN)
 
 
 # Partial aggregates: their schema, how partials merge, and how a merged partial is reported.
@@ -398,7 +399,7 @@ def _merge(name: str, parts: DataFrame) -> DataFrame:
 
 
 def _coverage(spark: SparkSession, tables: EventTables, name: str) -> DataFrame:
-    return _read_or_empty(
+    return read_or_empty(
         spark, f"{tables.partials(name)}_snapshots", "snapshot string, covered string, made_at double"
     )
 
@@ -409,7 +410,7 @@ def _visible_partials(spark: SparkSession, tables: EventTables, name: str) -> tu
     A snapshot covers every folder of the listing it was built from, including
     earlier snapshots and the folders they covered, so coverage is cumulative.
     """
-    parts = _read_or_empty(spark, tables.partials(name), PARTIAL_DDL[name])
+    parts = read_or_empty(spark, tables.partials(name), PARTIAL_DDL[name])
     cov = _coverage(spark, tables, name)
     # A snapshot counts only once the list of what it covers is written.
     whole = F.col(BATCH_COLUMN).startswith("snapshot-")
