@@ -78,6 +78,25 @@ def test_visit_without_an_id_keeps_its_events(spark):
     assert [tuple(r) for r in events.events_during_stay_by_type(stored, facts).collect()] == [("H", "x", 1)]
 
 
+def test_events_of_stays_are_not_broadcast(spark, tmp_path):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    rows = [(0, k, dt.datetime(2025, 1, 1), f'{{"event_id": "{k}", "event_type": "t", "patient_id": {k}, "event_time": "2025-01-01T00:00:00Z"}}') for k in range(5000)]
+    spark.createDataFrame(rows, "msg_partition int, msg_offset long, received_at timestamp, value string").coalesce(1).write.parquet(f"{tmp_path}/m")
+    stored = events.stored_events(spark.read.parquet(f"{tmp_path}/m"), payload=False)
+    facts = spark.createDataFrame([(1, "H", 20250101, 20250103)], "patient_id long, hospital string, admission_date int, discharge_date int")
+    assert "BroadcastHashJoin" not in plan(events.events_during_stay_by_type(stored, facts))
+    size = sum(f.stat().st_size for f in (tmp_path / "m").glob("*.parquet"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(size // 8))
+    try:
+        others = spark.range(10**6).withColumnRenamed("id", "patient_id")
+        assert "BroadcastHashJoin" not in plan(others.join(stored, "patient_id"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_fields_of_another_type(spark):
     envelope = '"patient_id": 1, "event_time": "2025-01-01T00:00:00Z"'
     values = ['{"event_id": 5, "event_type": "t", %s}', '{"event_id": "a", "event_type": true, %s}', '{"event_id": null, "event_type": "t", %s}',

@@ -15,6 +15,7 @@ against the table already stored (see streaming.ingest).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,10 +43,9 @@ EVENT_TYPE_FIELDS: dict[str, str] = {
 STORED_COLUMNS = ["event_id", "event_type", "patient_id", "event_time", "payload", "consumed_at"]
 
 
-def _text(value: str) -> Column:
+def _text(value: Column) -> Column:
     """A JSON value that is text, else NULL."""
-    v = F.col(value)
-    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -56,27 +56,28 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     or not a JSON object, 'missing_field' when a required field is absent,
     NULL or of the wrong type.
     """
+
+    # Spark reckons 2 KB for a variant. Columns of variants that are dropped later would make it
+    # take the events for a hundredth of their size, and broadcast them in joins.
+    def fields(env: Column) -> Column:
+        texts = [_text(env[name]).alias(name) for name in ("event_id", "event_type")]
+        return F.struct(*texts, env["patient_id"].alias("patient_id"), env["event_time"].alias("event_time"))
+
     env = F.from_json("value", ENVELOPE_DDL)
     # The parse runs inside a one-element generator: filters on its fields are then
     # evaluated above it instead of being pushed below with the parse repeated.
-    df = messages.select(*messages.columns, F.explode(F.array(env)).alias("_env"))
+    df = messages.select(*messages.columns, F.explode(F.transform(F.array(env), fields)).alias("_env"))
     raw_time = F.col("_env.event_time")
     event_time = F.when(raw_time.rlike(_ISO_WITH_OFFSET), F.try_to_timestamp(raw_time))
     # Between brackets, a whole object is an array of one; text after it makes the array invalid or longer.
     alone = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1
     is_object = F.coalesce(F.col("value").rlike(r"(?s)^\s*\{.*\}\s*$") & alone, F.lit(False))
-    event_id, event_type = _text("_env.event_id"), _text("_env.event_type")
-    complete = (
-        event_id.isNotNull()
-        & event_type.isNotNull()
-        & F.col("_env.patient_id").isNotNull()
-        & event_time.isNotNull()
-    )
+    complete = reduce(Column.__and__, [x.isNotNull() for x in (*map(F.col, ("_env.event_id", "_env.event_type", "_env.patient_id")), event_time)])
     return df.select(
         *[c for c in messages.columns],
-        event_id.alias("event_id"),
-        event_type.alias("event_type"),
-        F.col("_env.patient_id").alias("patient_id"),
+        "_env.event_id",
+        "_env.event_type",
+        "_env.patient_id",
         event_time.alias("event_time"),
         F.col("value").alias("payload"),
         F.when(~is_object, F.lit("not_json"))
@@ -137,7 +138,7 @@ def typed_events(stored: DataFrame, event_type: str) -> DataFrame:
         stored.where(F.col("event_type") == F.lit(event_type))
         .withColumn("_f", F.from_json("payload", fields))
         .select("event_id", "patient_id", "event_time", 
-                *[(_text(f"_f.{n}") if kind == "string" else F.col(f"_f.{n}")).alias(n) for n, kind in kinds])
+                *[(_text(F.col(f"_f.{n}")) if kind == "string" else F.col(f"_f.{n}")).alias(n) for n, kind in kinds])
     )
 
 
@@ -276,9 +277,11 @@ def _days_in_house(visits: DataFrame, dated: DataFrame, *columns: str) -> DataFr
     """
     last, end = dated.select(F.max("_on")).scalar(), F.col("discharge_date")
     stays = visits.where(F.col("patient_id").isNotNull()).withColumn("discharge_date", F.when(end <= last, end).when(end > last, last))
-    return stay_days(stays, "admission_date", "discharge_date", "_day").select(
+    days = stay_days(stays, "admission_date", "discharge_date", "_day").select(
         *columns, F.col("patient_id").alias("_pid"), "_day"
     )
+    # Spark can't foresee how many days the stays have, and might broadcast them all.
+    return days.hint("merge")
 
 
 def _days_by_hospital(facts: DataFrame, dated: DataFrame) -> DataFrame:
