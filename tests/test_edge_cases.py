@@ -233,6 +233,8 @@ def test_orphans_and_unaccepted(spark):
     out = quality.orphan_foreign_keys(staged).collect()
     assert [(r.child_table, r.fk_column, r.fk_value, r.row_count) for r in out] == [
         ("hospital_visits", "patient_id", 5, 1)]
+    plan = quality.orphan_foreign_keys(staged)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Broadcast" not in plan  # parents' keys may be too many to send to every executor
     dp = spark.createDataFrame([("75+",)], "age_group string")
     bad = quality.unaccepted_values(staged["patients"], dp).collect()
     assert [(r.model, r.value, r.row_count) for r in bad] == [("stg_patients", "X", 1)]

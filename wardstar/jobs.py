@@ -20,6 +20,7 @@ from wardstar.plans.model import Warehouse
 from wardstar.sources.extracts import read_messages
 from wardstar.sources.layers import job_dir, write_tables
 from wardstar.sources.layers import publish as publish_layer
+from wardstar.sources.schemas import FOREIGN_KEYS, RAW_TABLES, STATES
 from wardstar.streaming import alerts, ingest, publish
 
 
@@ -271,7 +272,13 @@ def null_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.orphan_foreign_keys(Warehouse(spark, source_dir).staged_tables())
+    """Foreign-key values without a parent row; columns behind a table's last key are not read."""
+    unread = {}
+    for name, spec in RAW_TABLES.items():
+        keys = {*spec.key, *STATES.key, *[fk.column for fk in FOREIGN_KEYS if fk.child == name]}
+        last = max(k for k, column in enumerate(spec.column_names) if column in keys)
+        unread[name] = spec.column_names[last + 1 :]
+    return quality.orphan_foreign_keys(Warehouse(spark, source_dir, unread=unread).staged_tables())
 
 
 def unaccepted_values(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -61,34 +61,34 @@ def key_profiles(checks: Sequence[KeyCheck]) -> DataFrame:
     )
 
 
-def _stack_columns(df: DataFrame, columns: Sequence[tuple[dict[str, str], str]]) -> DataFrame:
-    """One row per input row and listed column, with the column's labels, from a single pass over `df`."""
-    rows = F.array(
-        *[F.struct(*[F.lit(v).alias(k) for k, v in labels.items()], F.col(c).cast("bigint").alias("fk_value")) for labels, c in columns]
-    )
-    return df.select(F.inline(rows)).where(F.col("fk_value").isNotNull())
-
-
 def orphans(checks: Sequence[ForeignKeyCheck]) -> DataFrame:
     """Per test: non-NULL child values absent from the parent key, with the child rows holding them.
 
-    Columns: test, fk_value (bigint), row_count. One anti join serves every
-    test, and each table is read once per side: all foreign keys of a child
-    table come from one pass over it, and so does a parent's key, which is sent once for all its tests.
+    Columns: test, fk_value (bigint), row_count. Each table is read once, for all its keys. Values of
+    children and parents are counted together, per parent key, so nothing is joined and no keys are broadcast.
     """
-    children: dict[int, tuple[DataFrame, list[tuple[dict[str, str], str]]]] = {}
-    parents: dict[int, tuple[DataFrame, dict[str, str]]] = {}
+    # Per parent key, its tests: a value counts at the place of its test, or at 0 if it is the parent's.
+    tests: dict[tuple[int, str], list[str]] = {}
+    columns: dict[int, tuple[DataFrame, list[tuple[int, int, str]]]] = {}
     for c in checks:
-        keys = parents.setdefault(id(c.parent), (c.parent, {}))[1]
-        parent = keys.setdefault(c.key, f"{[*parents].index(id(c.parent))}.{c.key}")
-        children.setdefault(id(c.child), (c.child, []))[1].append(({"test": c.test, "parent": parent}, c.column))
-    values = (
-        union_all([_stack_columns(df, columns) for df, columns in children.values()])
-        .groupBy("test", "parent", "fk_value")
-        .agg(F.count(F.lit(1)).alias("row_count"))
+        parent = (id(c.parent), c.key)
+        if parent not in tests:
+            columns.setdefault(id(c.parent), (c.parent, []))[1].append((len(tests), 0, c.key))
+        names = tests.setdefault(parent, [])
+        names.append(c.test)
+        columns.setdefault(id(c.child), (c.child, []))[1].append(([*tests].index(parent), len(names), c.column))
+
+    def values(df: DataFrame, found: list[tuple[int, int, str]]) -> DataFrame:
+        rows = [F.struct(F.lit(parent).alias("parent"), F.lit(place).alias("place"), F.col(c).cast("bigint").alias("fk_value")) for parent, place, c in found]
+        return df.select(F.inline(F.array(*rows))).where("fk_value IS NOT NULL")
+
+    places = range(1, max(map(len, tests.values())) + 1)
+    counts = union_all([values(*x) for x in columns.values()]).groupBy("parent", "fk_value").agg(
+        F.count_if(F.col("place") == 0).alias("known"), *[F.count_if(F.col("place") == k).alias(f"n{k}") for k in places]
     )
-    found = [_stack_columns(df, [({"parent": label}, key) for key, label in keys.items()]) for df, keys in parents.values()]
-    return values.join(union_all(found).distinct(), ["parent", "fk_value"], "left_anti").drop("parent")
+    name = F.array(*[F.array(*map(F.lit, names)) for names in tests.values()])[F.col("parent")]
+    missing = counts.where("known = 0").select("parent", "fk_value", F.posexplode(F.array(*[f"n{k}" for k in places])).alias("place", "row_count"))
+    return missing.where("row_count > 0").select(F.get(name, F.col("place")).alias("test"), "fk_value", "row_count")
 
 
 def unaccepted(df: DataFrame, col: str, accepted: list[str]) -> DataFrame:
