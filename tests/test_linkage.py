@@ -35,3 +35,13 @@ def test_links_equal_those_of_all_pairs(spark):
             if day == born and (a == c and (b == d or one_edit(b, d)) or b == d and one_edit(a, c)):
                 wanted.add((k, other, int((a, b) != (c, d))))
     assert len(found) == len(wanted) and {tuple(r) for r in found} == wanted
+
+
+def test_only_patients_who_share_a_day_and_a_name_with_an_entry_are_spelled(spark):
+    people = "first_name string, last_name string, dob date"
+    entries = spark.createDataFrame([(1, "Ann", "Lee", dt.date(1990, 1, 1))], f"list_id long, {people}")
+    patients = spark.createDataFrame([(2, "An", "Lee", dt.date(1990, 1, 1)), (3, "Bo", "Moe", dt.date(1991, 1, 1))], f"patient_id long, {people}")
+    found = link_records(entries, patients)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and "Broadcast" not in plan.split("LeftSemi")[0].splitlines()[-1]

@@ -34,14 +34,13 @@ def _spellings(name: Column) -> Column:
     return F.array_distinct(shorter)
 
 
-def _by_spelling(people: DataFrame, key: str) -> DataFrame:
-    """A row per way to find a person: one name as it is, and a spelling of the other."""
+def _ways(people: DataFrame, key: str) -> DataFrame:
+    """The two ways to find a person: one name as it is, and a spelling of the other."""
     ways = F.array(
-        F.struct(F.lit("first").alias("same"), F.col("first_name").alias("exact"), F.col("last_name").alias(f"{key}_name")),
-        F.struct(F.lit("last").alias("same"), F.col("last_name").alias("exact"), F.col("first_name").alias(f"{key}_name")),
+        F.struct(F.lit(1).alias("same"), F.col("first_name").alias("exact"), F.col("last_name").alias(f"{key}_name")),
+        F.struct(F.lit(2).alias("same"), F.col("last_name").alias("exact"), F.col("first_name").alias(f"{key}_name")),
     )
-    found = people.select(key, "dob", F.inline(ways))
-    return found.withColumn("spelling", F.explode(_spellings(F.col(f"{key}_name"))))
+    return people.select(key, "dob", F.inline(ways))
 
 
 def link_records(entries: DataFrame, patients: DataFrame) -> DataFrame:
@@ -52,8 +51,11 @@ def link_records(entries: DataFrame, patients: DataFrame) -> DataFrame:
     NULL take no part. Only records that share a spelling meet, so those that merely share a day and a
     name are never paired.
     """
-    left = _by_spelling(_plain_names(entries.select("list_id", *PERSON)), "list_id")
-    right = _by_spelling(_plain_names(patients.select("patient_id", *PERSON)), "patient_id")
+    left = _ways(_plain_names(entries.select("list_id", *PERSON)), "list_id")
+    right = _ways(_plain_names(patients.select("patient_id", *PERSON)), "patient_id")
+    # Most patients share no day and name with an entry, and are left out before they are spelled in many ways.
+    right = right.join(left.select("dob", "same", "exact").hint("merge"), ["dob", "same", "exact"], "left_semi")
+    left, right = (x.withColumn("spelling", F.explode(_spellings(F.col(name)))) for x, name in ((left, "list_id_name"), (right, "patient_id_name")))
     edits = F.levenshtein("list_id_name", "patient_id_name")
     pairs = left.join(right, ["dob", "same", "exact", "spelling"]).select("list_id", "patient_id", edits.cast("int").alias("edits"))
     return pairs.where("edits <= 1").distinct()
