@@ -131,3 +131,12 @@ def test_a_checkpoint_that_others_have_overtaken_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="another stream"):
         drained(spark, landing, tables, f"{tmp_path}/second")
     assert drained(spark, landing, tables, f"{tmp_path}/third") == [f"e{i}" for i in range(6)]
+
+
+def test_a_new_id_is_looked_up_once_in_the_state(spark, tmp_path):
+    land(spark, f"{tmp_path}/landing", "a", range(100))
+    messages = ingest.file_message_stream(spark, f"{tmp_path}/landing/*")
+    query = ingest.start_event_ingest(messages, ingest.EventTables(f"{tmp_path}/tables"), f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    states = [json.loads(progress.json)["stateOperators"] for progress in query.recentProgress]
+    assert sum(state["customMetrics"]["rocksdbGetCount"] for batch in states for state in batch) == 100

@@ -48,6 +48,8 @@ DELIVERY_DDL = "event_id string, msg_partition int, msg_offset bigint"
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would look up each key once more when it is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 QUARANTINE_DDL = "msg_partition int, msg_offset bigint, received_at timestamp, value string, reason string"
 
